@@ -199,3 +199,254 @@ TRENDING_SQL = priced_board_sql("sma1_dif DESC")
 VOLATILE_SQL = priced_board_sql("rsd_7 DESC")
 DECREASING_SQL = priced_board_sql("sma1_dif ASC")
 TRENDING_NOW_SQL = priced_board_sql("sma1_dif DESC", min_count=0)
+
+
+def _with_cleaned(body: str) -> str:
+    return "WITH " + CLEANED_MENTIONS_CTE + body
+
+
+def _with_metrics(body: str) -> str:
+    return "WITH " + METRICS_CTE + body
+
+
+def _with_metrics_and_prices(body: str) -> str:
+    return "WITH " + METRICS_CTE + "," + SNAPSHOT_CTE + body
+
+
+CLEAN_SYMBOLS_SQL = _with_cleaned("""
+SELECT r.symbol AS raw_symbol, coalesce(c.cleaned, 'NOT_A_SYMBOL') AS cleaned, count(*) AS "rows"
+FROM tweetvolumeshours r LEFT JOIN cleaned_map c ON r.symbol = c.raw_symbol
+GROUP BY r.symbol, c.cleaned
+""")
+
+LONGEST_PREFIX_MATCH_SQL = _with_cleaned("""
+SELECT s.symbol, b.token, CAST(length(b.token) AS INTEGER) AS token_length
+FROM spellings s LEFT JOIN best_prefix b ON s.symbol = b.symbol
+""")
+
+LOAD_DICTIONARY_SQL = """
+SELECT token, min(position) AS first_position, count(*) AS copies,
+       CAST(length(token) AS INTEGER) AS length
+FROM ticker_dictionary GROUP BY token
+"""
+
+ANTI_JOIN_NEW_ROWS_SQL = """
+SELECT id, timezone, "timestamp", "date", symbol, "count", sentiment, scanned_at
+FROM tweetvolumeshours
+WHERE scanned_at >= TIMESTAMP '2024-03-20 00:00:00'
+  AND id NOT IN (SELECT id FROM tweetvolumeshours WHERE scanned_at < TIMESTAMP '2024-03-20 00:00:00')
+"""
+
+SCAN_MENTIONS_SQL = _with_cleaned("""
+SELECT id, timezone, "timestamp", "date", raw_symbol AS symbol, "count", sentiment, scanned_at
+FROM cleaned
+WHERE "timestamp" BETWEEN (SELECT max("timestamp") FROM tweetvolumeshours) - 1296000
+                      AND (SELECT max("timestamp") FROM tweetvolumeshours)
+""")
+
+SPELLINGS_PER_SYMBOL_SQL = _with_cleaned("""
+SELECT symbol, raw_symbol, count(*) AS "rows", coalesce(sum("count"), 0) AS mentions
+FROM cleaned GROUP BY symbol, raw_symbol
+""")
+
+HOURLY_MENTION_TOTALS_SQL = _with_cleaned("""
+SELECT "timestamp", min("date") AS "date", coalesce(sum("count"), 0) AS mentions,
+       count(*) AS "rows", count(DISTINCT symbol) AS symbols
+FROM cleaned WHERE symbol <> 'NOT_A_SYMBOL' GROUP BY "timestamp"
+""")
+
+HOURLY_SYMBOL_VOLUME_SQL = _with_cleaned("""
+SELECT symbol, "timestamp", min("date") AS "date", coalesce(sum("count"), 0) AS mentions,
+       count(*) AS "rows", avg(sentiment) AS sentiment
+FROM cleaned WHERE symbol <> 'NOT_A_SYMBOL' GROUP BY symbol, "timestamp"
+""")
+
+DAILY_SYMBOL_VOLUME_SQL = _with_cleaned("""
+SELECT symbol, date_trunc('day', "date") AS day, coalesce(sum("count"), 0) AS mentions,
+       count(*) AS "rows", count(DISTINCT "timestamp") AS hours, avg(sentiment) AS sentiment
+FROM cleaned WHERE symbol <> 'NOT_A_SYMBOL' GROUP BY symbol, date_trunc('day', "date")
+""")
+
+SYMBOL_FIRST_SEEN_SQL = _with_cleaned("""
+SELECT symbol, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
+       count(*) AS "rows", coalesce(sum("count"), 0) AS mentions
+FROM cleaned WHERE symbol <> 'NOT_A_SYMBOL' GROUP BY symbol
+""")
+
+TOP_SYMBOLS_BY_DAY_SQL = _with_cleaned("""
+, daily AS (
+  SELECT date_trunc('day', "date") AS day, symbol, coalesce(sum("count"), 0) AS mentions
+  FROM cleaned WHERE symbol <> 'NOT_A_SYMBOL' GROUP BY 1, 2
+)
+SELECT day, CAST("rank" AS INTEGER) AS "rank", symbol, mentions FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY mentions DESC, symbol ASC) AS "rank"
+  FROM daily) WHERE "rank" <= 10
+""")
+
+REJECTION_RATE_BY_HOUR_SQL = _with_cleaned("""
+SELECT "timestamp", count(*) AS "rows",
+       count(*) FILTER (WHERE symbol = 'NOT_A_SYMBOL') AS rejected,
+       count(*) FILTER (WHERE symbol = 'NOT_A_SYMBOL') / count(*) AS share
+FROM cleaned GROUP BY "timestamp"
+""")
+
+REJECTED_MENTIONS_SQL = _with_cleaned("""
+SELECT id, "timestamp", raw_symbol,
+       CASE WHEN raw_symbol IS NULL THEN 'null' WHEN raw_symbol = '' THEN 'empty'
+            ELSE 'not_ticker' END AS reason, "count"
+FROM cleaned WHERE symbol = 'NOT_A_SYMBOL'
+""")
+
+LATE_ARRIVALS_SQL = _with_cleaned("""
+SELECT date_trunc('day', "date") AS day,
+       CASE WHEN scanned_at - ("date" + INTERVAL 1 HOUR) < INTERVAL 1 HOUR THEN 'on_time'
+            WHEN scanned_at - ("date" + INTERVAL 1 HOUR) < INTERVAL 24 HOUR THEN 'late'
+            ELSE 'very_late' END AS bucket,
+       count(*) AS "rows", coalesce(sum("count"), 0) AS mentions
+FROM cleaned GROUP BY 1, 2
+""")
+
+CONFLICTING_DUPLICATES_SQL = _with_cleaned("""
+, versions AS (SELECT id, count(*) AS v FROM (SELECT DISTINCT * FROM tweetvolumeshours) GROUP BY id)
+SELECT r.id, count(*) AS copies, any_value(v.v) AS versions, min(r.scanned_at) AS first_scanned_at,
+       max(r.scanned_at) AS last_scanned_at, any_value(c."count") AS kept_count
+FROM tweetvolumeshours r JOIN versions v ON r.id = v.id JOIN cleaned c ON r.id = c.id
+WHERE v.v >= 2 GROUP BY r.id
+""")
+
+TOKEN_STATS_SQL = _with_metrics(f"""
+SELECT {METRIC_COLUMNS_SQL} FROM metrics
+WHERE symbol <> 'NOT_A_SYMBOL' AND "timestamp" >= (SELECT max("timestamp") FROM metrics)
+""")
+
+TOKEN_STATS_PRICED_SQL = _with_metrics_and_prices(f"""
+SELECT {METRIC_COLUMNS_SQL.replace('id,', 'm.id,', 1).replace('symbol,', 'm.symbol,', 1)},
+       coalesce(l.price, 0) AS price, coalesce(l.percent_change_24h, 0) AS percent_change_24h
+FROM metrics m LEFT JOIN latest l ON m.symbol = l.symbol
+WHERE m.symbol <> 'NOT_A_SYMBOL' AND m."timestamp" >= (SELECT max("timestamp") FROM metrics)
+""")
+
+UNPRICED_SYMBOLS_SQL = _with_metrics_and_prices("""
+SELECT symbol, count(*) AS "rows", sum("count") AS mentions FROM metrics
+WHERE symbol <> 'NOT_A_SYMBOL' AND "timestamp" >= (SELECT max("timestamp") FROM metrics)
+  AND symbol NOT IN (SELECT symbol FROM snapshot)
+GROUP BY symbol
+""")
+
+METRICS_WITH_LATEST_PRICE_SQL = _with_metrics_and_prices("""
+SELECT m.id, m."timestamp", m.symbol, m."count", m.sma1_dif, m.rsd_7,
+       coalesce(l.price, 0) AS price, coalesce(l.percent_change_24h, 0) AS percent_change_24h
+FROM metrics m LEFT JOIN latest l ON m.symbol = l.symbol
+WHERE m.symbol <> 'NOT_A_SYMBOL'
+""")
+
+SNAPSHOT_READINESS_SQL = _with_metrics("""
+, snap AS (SELECT * FROM metrics WHERE "timestamp" >= (SELECT max("timestamp") FROM metrics))
+SELECT max("timestamp") AS newest_timestamp, count(*) AS "rows",
+       count(*) FILTER (WHERE symbol <> 'NOT_A_SYMBOL') AS valid_rows,
+       count(*) FILTER (WHERE symbol <> 'NOT_A_SYMBOL' AND "count" >= 100) AS board_rows,
+       count(DISTINCT symbol) FILTER (WHERE symbol <> 'NOT_A_SYMBOL') AS valid_symbols
+FROM snap
+""")
+
+LEADERBOARDS_UNPRICED_SQL = _with_metrics(f"""
+, cands AS (
+  SELECT * FROM metrics
+  WHERE symbol <> 'NOT_A_SYMBOL' AND "timestamp" >= (SELECT max("timestamp") FROM metrics)
+    AND "count" >= 100
+)
+SELECT 'trending' AS board, {METRIC_COLUMNS_SQL} FROM (SELECT * FROM cands ORDER BY sma1_dif DESC, id LIMIT 10)
+UNION ALL
+SELECT 'volatile' AS board, {METRIC_COLUMNS_SQL} FROM (SELECT * FROM cands ORDER BY rsd_7 DESC, id LIMIT 10)
+UNION ALL
+SELECT 'decreasing' AS board, {METRIC_COLUMNS_SQL} FROM (SELECT * FROM cands ORDER BY sma1_dif ASC, id LIMIT 10)
+""")
+
+# Rows of the full metrics table (default backfill from 2024-02-15), count null as 0.
+_BACKFILL_ROWS = """
+, bf_bounds AS (SELECT max("timestamp") AS e FROM cleaned),
+bf_rows AS (
+  SELECT "date", symbol, coalesce("count", 0) AS "count" FROM cleaned
+  WHERE "timestamp" BETWEEN 1707955200 AND (SELECT e FROM bf_bounds)
+    AND "timestamp" > least(1707955200 + 1296000, (SELECT e FROM bf_bounds)) - 86400
+)
+"""
+
+TWEET_TREND_SQL = _with_cleaned(_BACKFILL_ROWS + """
+SELECT date_trunc('day', "date") AS "date", sum("count") AS tweets
+FROM bf_rows WHERE symbol <> 'NOT_A_SYMBOL' GROUP BY 1 ORDER BY 1
+""")
+
+TOKEN_INDEX_SQL = _with_cleaned(_BACKFILL_ROWS + """
+SELECT DISTINCT symbol, CAST(NULL AS VARCHAR) AS name
+FROM bf_rows WHERE symbol <> 'NOT_A_SYMBOL' AND "count" > 10
+""")
+
+BULK_APPEND_SQL = "WITH " + CLEANED_MENTIONS_CTE.replace(
+    "FROM tweetvolumeshours\n),\nfirsts",
+    "FROM tweetvolumeshours WHERE scanned_at < TIMESTAMP '2024-03-20 00:00:00'\n),\nfirsts") + """
+SELECT id, timezone, "timestamp", "date", symbol, "count", sentiment FROM cleaned
+UNION ALL
+SELECT r.id, r.timezone, r."timestamp", r."date", coalesce(c.cleaned, 'NOT_A_SYMBOL') AS symbol,
+       r."count", CASE WHEN isnan(r.sentiment) THEN NULL ELSE r.sentiment END AS sentiment
+FROM tweetvolumeshours r LEFT JOIN cleaned_map c ON r.symbol = c.raw_symbol
+WHERE r.scanned_at >= TIMESTAMP '2024-03-20 00:00:00'
+"""
+
+SCAN_LISTINGS_SQL = "WITH " + LISTING_ROWS_CTE + """
+SELECT response_id, fetch_id, page, fetched_at, position, source, symbol, slug, max_supply,
+       circulating_supply, total_supply, price, volume_24h, volume_change_24h, percent_change_1h,
+       percent_change_24h, percent_change_7d, market_cap, market_cap_dominance,
+       fully_diluted_market_cap, last_updated
+FROM flat_cols
+"""
+
+LISTING_HISTORY_CTE = LISTING_ROWS_CTE + f""",
+history AS (
+  SELECT {PRICE_COLUMNS_SQL} FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at, fetch_id, page, position) AS rn
+    FROM price_rows) WHERE rn = 1
+)
+"""
+
+LISTING_HISTORY_SQL = "WITH " + LISTING_HISTORY_CTE + f"SELECT {PRICE_COLUMNS_SQL} FROM history"
+
+LATEST_PRICES_SQL = "WITH " + LISTING_HISTORY_CTE + """
+SELECT symbol, id, "timestamp", price, percent_change_24h FROM (
+  SELECT *, rank() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC, price DESC,
+                         percent_change_24h DESC) AS rk FROM history) WHERE rk = 1
+"""
+
+COIN_SYMBOL_COLLISIONS_SQL = "WITH " + LISTING_ROWS_CTE + """
+SELECT symbol, list_sort(list_distinct(list(slug) FILTER (WHERE slug IS NOT NULL))) AS slugs,
+       count(*) AS listings
+FROM flat_cols GROUP BY symbol HAVING count(DISTINCT slug) >= 2
+"""
+
+LISTING_FETCH_SUMMARY_SQL = "WITH " + LISTING_ROWS_CTE + """,
+per_fetch AS (
+  SELECT fetch_id, min(fetched_at) AS fetched_at,
+         count(*) FILTER (WHERE status_code = 200 AND data IS NOT NULL) AS pages_ok,
+         count(*) FILTER (WHERE NOT (status_code = 200 AND data IS NOT NULL)) AS pages_failed,
+         coalesce(sum(len(data)) FILTER (WHERE status_code = 200 AND data IS NOT NULL), 0) AS coins
+  FROM listing_pages GROUP BY fetch_id
+),
+slug_pages AS (
+  SELECT fetch_id, slug, count(DISTINCT page) AS np FROM flat_cols WHERE slug IS NOT NULL GROUP BY 1, 2
+),
+per_slug AS (
+  SELECT fetch_id, count(*) AS slugs, count(*) FILTER (WHERE np > 1) AS repeated_slugs
+  FROM slug_pages GROUP BY fetch_id
+)
+SELECT f.fetch_id, f.fetched_at, f.pages_ok, f.pages_failed, CAST(f.coins AS BIGINT) AS coins,
+       coalesce(s.slugs, 0) AS slugs, coalesce(s.repeated_slugs, 0) AS repeated_slugs
+FROM per_fetch f LEFT JOIN per_slug s ON f.fetch_id = s.fetch_id
+"""
+
+LISTING_ID_COLLISIONS_SQL = "WITH " + LISTING_ROWS_CTE + """
+SELECT id, count(*) AS "rows",
+       list_sort(list_distinct(list(slug) FILTER (WHERE slug IS NOT NULL))) AS slugs,
+       arg_min(slug, (fetched_at, fetch_id, page, position)) AS kept_slug
+FROM price_rows GROUP BY id
+HAVING count(DISTINCT coalesce(slug, chr(0) || 'null')) >= 2
+"""
