@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from tickerpulse.sources.tables import nan_to_null
 
 
-def arrival_order() -> list[Column]:
+def arrival_order(symbol_col: str = "symbol") -> list[Column]:
+    """Arrival order of raw rows; ``symbol_col`` names the column holding the raw spelling."""
     return [
         F.col("scanned_at").asc_nulls_first(),
         F.col("count").asc_nulls_first(),
         F.col("sentiment").asc_nulls_first(),
         F.col("timestamp").asc_nulls_first(),
-        F.col("symbol").asc_nulls_first(),
+        F.col(symbol_col).asc_nulls_first(),
         F.col("timezone").asc_nulls_first(),
     ]
 

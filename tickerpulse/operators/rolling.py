@@ -258,3 +258,106 @@ def replay_hourly_metrics(cleaned: DataFrame, lookback: int = LOOKBACK_SECONDS,
                                           F.col("symbol_sma7_previous")))
            .withColumn("sma14_dif", _ratio(count - F.col("symbol_sma14"), count)))
     return _finish(out)
+
+
+def _tail(arr: Column, n: int) -> Column:
+    """The last ``n`` elements of an array (all of it when shorter)."""
+    return F.slice(arr, F.greatest(F.size(arr) - n + 1, F.lit(1)), n)
+
+
+def _with_array_stats(df: DataFrame, source: str, n: int, field: str, prefix: str) -> DataFrame:
+    """Add ``{prefix}_n``, ``{prefix}_mean`` and ``{prefix}_sd`` over the last ``n``
+    entries of the struct array ``source`` (field ``field``), nulls skipped.
+
+    Built in stages of plain columns so no sub-expression is repeated.
+    """
+    values = F.filter(F.transform(_tail(F.col(source), n), lambda x: x[field]), lambda v: v.isNotNull())
+    df = df.withColumn(f"{prefix}_v", values)
+    df = df.withColumn(f"{prefix}_n", F.size(f"{prefix}_v"))
+    total = F.aggregate(f"{prefix}_v", F.lit(0.0), lambda acc, v: acc + v)
+    df = df.withColumn(f"{prefix}_mean", F.when(F.col(f"{prefix}_n") > 0, total / F.col(f"{prefix}_n")))
+    mean = F.col(f"{prefix}_mean")
+    squares = F.aggregate(f"{prefix}_v", F.lit(0.0), lambda acc, v: acc + (v - mean) * (v - mean))
+    df = df.withColumn(f"{prefix}_sd", F.when(F.col(f"{prefix}_n") >= 2,
+                                              F.sqrt(squares / (F.col(f"{prefix}_n") - 1)))
+                       .otherwise(F.lit(0.0)))
+    return df.drop(f"{prefix}_v")
+
+
+def metrics_as_arrived(rows: DataFrame, lookback: int = LOOKBACK_SECONDS,
+                       emit_seconds: int = DAY_SECONDS, reach: int = 1024,
+                       chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Metrics each row gets from the hourly job of the hour it arrived in.
+
+    ``rows`` are cleaned rows with ``arrived_hour`` (epoch seconds of the hour
+    the id first arrived in). The run for arrival hour h sees every row that had
+    arrived by the end of h; its ``as_of`` is their greatest timestamp, and it
+    scores the rows of hour h with timestamp > as_of - emit_seconds. A row that
+    arrives later than that is stored but never scored.
+
+    Each row carries its trailing ``reach`` rows (in (date, id) order) as an
+    array, keeps those that had arrived and lie inside the look-back, and takes
+    its frames from the tail. A row whose array could be missing rows it needs
+    (the array is full and still too short after filtering) is recomputed with a
+    four times longer reach, until none is left.
+    """
+    by_hour = rows.groupBy("arrived_hour").agg(F.max("timestamp").alias("_hour_max"))
+    as_of = by_hour.select(
+        "arrived_hour",
+        F.max("_hour_max").over(Window.orderBy("arrived_hour")
+                                .rowsBetween(Window.unboundedPreceding, 0)).alias("as_of"))
+    scored = rows.join(as_of, "arrived_hour")
+    done = None
+    pending_symbols = None
+    while True:
+        source = scored if pending_symbols is None else scored.join(pending_symbols, "symbol", "left_semi")
+        part = _scored_with_reach(source, reach, lookback, emit_seconds, chunk_rows).checkpoint()
+        result = part.where(~F.col("_unresolved")).drop("_unresolved")
+        done = result if done is None else done.unionByName(result)
+        if part.where(F.col("_unresolved")).isEmpty():
+            break
+        pending_symbols = part.where(F.col("_unresolved")).select("symbol").distinct()
+        reach *= 4
+    return _finish(done)
+
+
+def _scored_with_reach(rows: DataFrame, reach: int, lookback: int, emit_seconds: int,
+                       chunk_rows: int) -> DataFrame:
+    split = split_for_row_frames(rows, ["symbol"], "date", reach - 1, chunk_rows)
+    w = (Window.partitionBy("symbol", "_chunk").orderBy("date", "id").rowsBetween(-(reach - 1), 0))
+    count = F.nanvl(F.col("count"), F.lit(None).cast("double"))
+    sentiment = F.nanvl(F.col("sentiment"), F.lit(None).cast("double"))
+    trail = F.collect_list(F.struct(F.col("arrived_hour").alias("a"), F.col("timestamp").alias("t"),
+                                    count.alias("c"), sentiment.alias("s"))).over(w)
+    out = split.select("*", trail.alias("_trail")).where("_home")
+    out = out.where(F.col("timestamp") > F.col("as_of") - emit_seconds)
+    lower = F.col("as_of") - lookback
+    seen = F.filter("_trail", lambda x: (x["a"] <= F.col("arrived_hour")) & (x["t"] >= lower))
+    out = out.withColumn("_seen", seen)
+    full = F.size("_trail") >= reach
+    oldest_inside = F.col("_trail")[0]["t"] >= lower
+    out = out.withColumn("_unresolved", full & oldest_inside & (F.size("_seen") < MAX_FRAME))
+
+    for n, field, prefix in [(24, "c", "_c24"), (48, "c", "_c48"), (168, "c", "_c168"),
+                             (336, "c", "_c336"), (24, "s", "_s24"), (168, "s", "_s168")]:
+        out = _with_array_stats(out, "_seen", n, field, prefix)
+    c = F.col
+    out = out.select(
+        "*",
+        c("_c24_mean").alias("symbol_sma1"),
+        F.when(c("_c48_n") >= 24, c("_c48_mean")).alias("symbol_sma1_previous"),
+        c("_c168_mean").alias("symbol_sma7"),
+        F.when(c("_c336_n") >= 168, c("_c336_mean")).alias("symbol_sma7_previous"),
+        c("_c336_mean").alias("symbol_sma14"), c("_s24_mean").alias("sentiment_sma1"),
+        c("_s168_mean").alias("sentiment_sma7"),
+        _ratio(c("_c24_sd"), c("_c24_mean")).alias("rsd_1"),
+        _ratio(c("_c168_sd"), c("_c168_mean")).alias("rsd_7"),
+        _ratio(c("_c336_sd"), c("_c336_mean")).alias("rsd_14"))
+    out = (out
+           .withColumn("sma1_dif", _ratio(F.col("symbol_sma1") - F.col("symbol_sma1_previous"),
+                                          F.col("symbol_sma1_previous")))
+           .withColumn("sma7_dif", _ratio(F.col("symbol_sma7") - F.col("symbol_sma7_previous"),
+                                          F.col("symbol_sma7_previous")))
+           .withColumn("sma14_dif", _ratio(count - F.col("symbol_sma14"), count))
+           .drop("_trail", "_seen", "_chunk", "_home"))
+    return out

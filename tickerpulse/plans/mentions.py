@@ -164,8 +164,8 @@ def _split_store(spark: SparkSession, data_dir: str, cut: dt.datetime, copies: i
 def append_if_absent(spark: SparkSession, data_dir: str, cut: dt.datetime = SPLIT_AT) -> DataFrame:
     """Insert-if-absent of the later raw rows (cleaned, arrival order) into the earlier store."""
     store, later, lookup = _split_store(spark, data_dir, cut, copies=1)
-    batch = clean_symbols(normalize_raw(later), lookup)
-    store.append_if_absent(CLEANED_TABLE, batch, ["id"], arrival_order(), CLEANED_MENTIONS)
+    batch = clean_symbols(normalize_raw(later), lookup, keep_raw_as="raw_symbol")
+    store.append_if_absent(CLEANED_TABLE, batch, ["id"], arrival_order("raw_symbol"), CLEANED_MENTIONS)
     return store.read(CLEANED_TABLE, CLEANED_MENTIONS)
 
 
