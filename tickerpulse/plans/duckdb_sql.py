@@ -450,3 +450,88 @@ SELECT id, count(*) AS "rows",
 FROM price_rows GROUP BY id
 HAVING count(DISTINCT coalesce(slug, chr(0) || 'null')) >= 2
 """
+
+
+def _frame_metrics_sql(rows: str, lower: str, available: str, emitted: str) -> str:
+    """Metrics by explicit frames: for each row r of ``rows`` (alias r), the rows u of
+    its ticker up to it in (date, id) order with ``u.timestamp >= lower`` and
+    ``available`` are ranked newest first, and the frames take the first n of them."""
+    return f"""
+pairs AS (
+  SELECT r.id AS rid, u."count" AS c, u.sentiment AS s,
+         row_number() OVER (PARTITION BY r.id ORDER BY u."date" DESC, u.id DESC) AS k
+  FROM {rows} r JOIN {rows} u ON u.symbol = r.symbol
+    AND (u."date" < r."date" OR (u."date" = r."date" AND u.id <= r.id))
+    AND u."timestamp" >= {lower} AND {available}
+  WHERE {emitted}
+),
+framed AS (
+  SELECT rid,
+    avg(c) FILTER (WHERE k <= 24) AS a24, avg(c) FILTER (WHERE k <= 48) AS a48,
+    count(c) FILTER (WHERE k <= 48) AS n48, avg(c) FILTER (WHERE k <= 168) AS a168,
+    avg(c) FILTER (WHERE k <= 336) AS a336, count(c) FILTER (WHERE k <= 336) AS n336,
+    avg(s) FILTER (WHERE k <= 24) AS s24, avg(s) FILTER (WHERE k <= 168) AS s168,
+    coalesce(stddev_samp(c) FILTER (WHERE k <= 24), 0) AS d24,
+    coalesce(stddev_samp(c) FILTER (WHERE k <= 168), 0) AS d168,
+    coalesce(stddev_samp(c) FILTER (WHERE k <= 336), 0) AS d336
+  FROM pairs WHERE k <= 336 GROUP BY rid
+),
+framed_v AS (
+  SELECT x.*, f.*, CASE WHEN n48 >= 24 THEN a48 END AS p48,
+         CASE WHEN n336 >= 168 THEN a336 END AS p336
+  FROM {rows} x JOIN framed f ON x.id = f.rid
+)
+SELECT id, timezone, "timestamp", "date", symbol,
+    coalesce("count", 0) AS "count",
+    coalesce(a24, 0) AS symbol_sma1, coalesce(p48, 0) AS symbol_sma1_previous,
+    coalesce(a168, 0) AS symbol_sma7, coalesce(p336, 0) AS symbol_sma7_previous,
+    coalesce(a336, 0) AS symbol_sma14,
+    coalesce((a24 - p48) / nullif(p48, 0), 0) AS sma1_dif,
+    coalesce((a168 - p336) / nullif(p336, 0), 0) AS sma7_dif,
+    coalesce(("count" - a336) / nullif("count", 0), 0) AS sma14_dif,
+    coalesce(sentiment, 0) AS sentiment,
+    coalesce(s24, 0) AS sentiment_sma1, coalesce(s168, 0) AS sentiment_sma7,
+    coalesce(d24 / nullif(a24, 0), 0) AS rsd_1,
+    coalesce(d168 / nullif(a168, 0), 0) AS rsd_7,
+    coalesce(d336 / nullif(a336, 0), 0) AS rsd_14
+FROM framed_v
+"""
+
+
+# Every row scored by the run ending at its own timestamp.
+HOURLY_METRICS_REPLAY_SQL = _with_cleaned(", " + _frame_metrics_sql(
+    "cleaned", 'r."timestamp" - 1296000', "TRUE", "TRUE"))
+
+LEADERBOARD_HISTORY_SQL = _with_cleaned(", replay AS (WITH " + _frame_metrics_sql(
+    "cleaned", 'r."timestamp" - 1296000', "TRUE", "TRUE") + """)
+SELECT "timestamp" AS board_timestamp, CAST(rk AS INTEGER) AS "rank", id, symbol, "count",
+       sma1_dif, rsd_7
+FROM (SELECT *, row_number() OVER (PARTITION BY "timestamp" ORDER BY sma1_dif DESC, id) AS rk
+      FROM replay WHERE symbol <> 'NOT_A_SYMBOL' AND "count" >= 100)
+WHERE rk <= 10
+""")
+
+# Daily runs from 2024-02-15 00:00 UTC; each row scored by its owning run.
+BACKFILL_METRICS_SQL = _with_cleaned("""
+, bf_end AS (SELECT max("timestamp") AS e FROM cleaned),
+bf AS (
+  SELECT *, 1707955200 + 86400 * greatest(0, CAST(ceil(("timestamp" - 1707955200 - 1296000) / 86400.0) AS BIGINT))
+           AS run_start
+  FROM cleaned
+  WHERE "timestamp" BETWEEN 1707955200 AND (SELECT e FROM bf_end)
+),
+""" + _frame_metrics_sql(
+    "bf", "r.run_start", "TRUE",
+    "r.\"timestamp\" > least(1707955200 + 1296000, (SELECT e FROM bf_end)) - 86400"))
+
+# The metrics stream: rows scored by the run of the hour they arrived in.
+STREAM_METRICS_SQL = _with_cleaned("""
+, arrived AS (SELECT *, CAST(epoch(date_trunc('hour', scanned_at)) AS BIGINT) AS arrived_hour FROM cleaned),
+hours AS (
+  SELECT arrived_hour, max(hmax) OVER (ORDER BY arrived_hour) AS as_of
+  FROM (SELECT arrived_hour, max("timestamp") AS hmax FROM arrived GROUP BY 1)
+),
+st AS (SELECT a.*, h.as_of FROM arrived a JOIN hours h USING (arrived_hour)),
+""" + _frame_metrics_sql(
+    "st", "r.as_of - 1296000", "u.arrived_hour <= r.arrived_hour",
+    'r."timestamp" > r.as_of - 86400'))
