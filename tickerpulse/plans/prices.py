@@ -143,7 +143,11 @@ def scan_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_batch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of quote responses whose body is not a JSON object."""
-    batches = read_quote_batches(spark, data_dir)
+    return quote_batch_errors_from(read_quote_batches(spark, data_dir))
+
+
+def quote_batch_errors_from(batches: DataFrame) -> DataFrame:
+    """One row per batch whose body is empty or not a JSON object, with its copies."""
     reason = F.when(F.trim(F.col("body"), F.lit(" \t\r\n")) == "", F.lit("empty")).otherwise(F.lit("invalid_json"))
     return (batches.where(~F.coalesce(_is_object(F.col("body")), F.lit(False)))
             .groupBy("batch_id")
