@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tickerpulse.functions.timefmt import DAY_SECONDS, LOOKBACK_SECONDS
 from tickerpulse.schemas import METRICS_COLUMNS
+from tickerpulse.session import materialize
 
 # Widest frame, in rows.
 MAX_FRAME = 336
@@ -53,7 +54,14 @@ def split_for_row_frames(df: DataFrame, keys: list[str], time_col: str, precedin
     later chunk whose first row lies at most ``preceding`` rows after it. A row
     frame of up to ``preceding + 1`` rows evaluated per (keys, _chunk) is then
     exact for the ``_home`` rows.
+
+    The largest group is measured first (one small aggregate); when no group
+    exceeds ``chunk_rows`` every row simply stays in chunk 0.
     """
+    largest = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+               .agg(F.max("_n")).first()[0])
+    if largest is None or largest <= chunk_rows:
+        return df.withColumn("_chunk", F.lit(0).cast("long")).withColumn("_home", F.lit(True))
     bucket = keys + [time_col, "_id_head"]
     rows = df.withColumn("_id_head", F.substring("id", 1, ID_PREFIX_CHARS))
     counts = rows.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n"))
@@ -87,40 +95,59 @@ def with_metric_values(df: DataFrame, keys: list[str], chunk_rows: int = CHUNK_R
 
     ``df`` holds the cleaned columns; nothing is filtered here, so callers
     restrict the history before and cut the emitted rows after.
+
+    Means and value counts over the last n rows are differences of running
+    totals, ``total - lag(total, n)``: constant work per row instead of
+    re-aggregating every frame. The deviations use true sliding frames, so no
+    variance is formed from differences of large sums.
     """
     split = split_for_row_frames(df, keys, "date", MAX_FRAME - 1, chunk_rows)
     w = Window.partitionBy(*keys, "_chunk").orderBy("date", "id")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
 
     def frame(n: int) -> Window:
         return w.rowsBetween(-(n - 1), 0)
 
     count = F.nanvl(F.col("count"), F.lit(None).cast("double"))
     sentiment = F.nanvl(F.col("sentiment"), F.lit(None).cast("double"))
-    sma1 = F.avg(count).over(frame(24))
-    sma1_prev = F.when(F.count(count).over(frame(48)) >= 24, F.avg(count).over(frame(48)))
-    sma7 = F.avg(count).over(frame(168))
-    sma7_prev = F.when(F.count(count).over(frame(336)) >= 168, F.avg(count).over(frame(336)))
-    sma14 = F.avg(count).over(frame(336))
-
-    def rsd(n: int, mean: Column) -> Column:
-        return _ratio(F.coalesce(F.stddev_samp(count).over(frame(n)), F.lit(0.0)), mean)
-
-    out = split.select(
+    totals = split.select(
         "*",
-        sma1.alias("symbol_sma1"), sma1_prev.alias("symbol_sma1_previous"),
-        sma7.alias("symbol_sma7"), sma7_prev.alias("symbol_sma7_previous"),
+        F.coalesce(F.sum(count).over(running), F.lit(0.0)).alias("_cs"),
+        F.count(count).over(running).alias("_cn"),
+        F.coalesce(F.sum(sentiment).over(running), F.lit(0.0)).alias("_ss"),
+        F.count(sentiment).over(running).alias("_sn"),
+        F.coalesce(F.stddev_samp(count).over(frame(24)), F.lit(0.0)).alias("_sd24"),
+        F.coalesce(F.stddev_samp(count).over(frame(168)), F.lit(0.0)).alias("_sd168"),
+        F.coalesce(F.stddev_samp(count).over(frame(336)), F.lit(0.0)).alias("_sd336"),
+    )
+
+    def last(total: str, n: int) -> Column:
+        return F.col(total) - F.coalesce(F.lag(total, n).over(w), F.lit(0))
+
+    def mean(total: str, values: str, n: int) -> Column:
+        return _ratio(last(total, n), last(values, n).cast("double"))
+
+    sma1, sma7, sma14 = mean("_cs", "_cn", 24), mean("_cs", "_cn", 168), mean("_cs", "_cn", 336)
+    out = totals.select(
+        "*",
+        sma1.alias("symbol_sma1"),
+        F.when(last("_cn", 48) >= 24, mean("_cs", "_cn", 48)).alias("symbol_sma1_previous"),
+        sma7.alias("symbol_sma7"),
+        F.when(last("_cn", 336) >= 168, sma14).alias("symbol_sma7_previous"),
         sma14.alias("symbol_sma14"),
-        F.avg(sentiment).over(frame(24)).alias("sentiment_sma1"),
-        F.avg(sentiment).over(frame(168)).alias("sentiment_sma7"),
-        rsd(24, sma1).alias("rsd_1"), rsd(168, sma7).alias("rsd_7"), rsd(336, sma14).alias("rsd_14"),
+        mean("_ss", "_sn", 24).alias("sentiment_sma1"),
+        mean("_ss", "_sn", 168).alias("sentiment_sma7"),
     ).where("_home")
     return (out
+            .withColumn("rsd_1", _ratio(F.col("_sd24"), F.col("symbol_sma1")))
+            .withColumn("rsd_7", _ratio(F.col("_sd168"), F.col("symbol_sma7")))
+            .withColumn("rsd_14", _ratio(F.col("_sd336"), F.col("symbol_sma14")))
             .withColumn("sma1_dif", _ratio(F.col("symbol_sma1") - F.col("symbol_sma1_previous"),
                                            F.col("symbol_sma1_previous")))
             .withColumn("sma7_dif", _ratio(F.col("symbol_sma7") - F.col("symbol_sma7_previous"),
                                            F.col("symbol_sma7_previous")))
             .withColumn("sma14_dif", _ratio(count - F.col("symbol_sma14"), count))
-            .drop("_chunk", "_home"))
+            .drop("_chunk", "_home", "_cs", "_cn", "_ss", "_sn", "_sd24", "_sd168", "_sd336"))
 
 
 def rolling_metrics(cleaned: DataFrame, end: int, lookback: int = LOOKBACK_SECONDS,
@@ -311,7 +338,7 @@ def metrics_as_arrived(rows: DataFrame, lookback: int = LOOKBACK_SECONDS,
     pending_symbols = None
     while True:
         source = scored if pending_symbols is None else scored.join(pending_symbols, "symbol", "left_semi")
-        part = _scored_with_reach(source, reach, lookback, emit_seconds, chunk_rows).checkpoint()
+        part = materialize(_scored_with_reach(source, reach, lookback, emit_seconds, chunk_rows), "scored")
         result = part.where(~F.col("_unresolved")).drop("_unresolved")
         done = result if done is None else done.unionByName(result)
         if part.where(F.col("_unresolved")).isEmpty():

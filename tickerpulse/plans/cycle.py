@@ -37,7 +37,7 @@ def trending_now(spark: SparkSession, data_dir: str, min_count: float = 0) -> Da
     ``min_count`` defaults to 0 so that small data sets still give a board; with
     100 the result equals the trending serving table.
     """
-    rows = cleaned(spark, data_dir)
+    rows = cleaned(spark, data_dir, materialize=True)
     end = newest_timestamp(rows)
     metrics = rolling.rolling_metrics(rows, end) if end is not None else rolling.backfill_metrics(rows, 1, 0)
     return boards.priced_board(metrics, snapshot_prices(spark, data_dir), "trending", min_count)

@@ -7,26 +7,45 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerpulse.operators import listings, rolling
 from tickerpulse.operators.cleaning import TokenLookup, prepare_tokens
 from tickerpulse.operators.ingest import cleaned_mentions, newest_timestamp
+from tickerpulse.session import materialize as materialize_rows
 from tickerpulse.sources.tables import read_dictionary, read_listing_pages, read_raw_mentions
 
 
+_LOOKUPS: dict[tuple[str, str], TokenLookup] = {}
+
+
 def token_lookup(spark: SparkSession, data_dir: str) -> TokenLookup:
-    return prepare_tokens(read_dictionary(spark, data_dir))
+    """The dictionary of ``data_dir`` measured once per application."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _LOOKUPS:
+        _LOOKUPS[key] = prepare_tokens(read_dictionary(spark, data_dir))
+    return _LOOKUPS[key]
 
 
-def cleaned(spark: SparkSession, data_dir: str, keep_raw_symbol: bool = False) -> DataFrame:
-    """Cleaned mentions: first arrival per id, ticker cleaned."""
-    return cleaned_mentions(read_raw_mentions(spark, data_dir), token_lookup(spark, data_dir),
+def cleaned(spark: SparkSession, data_dir: str, keep_raw_symbol: bool = False,
+            materialize: bool = False) -> DataFrame:
+    """Cleaned mentions: first arrival per id, ticker cleaned.
+
+    With ``materialize`` the rows are checkpointed to the shared folder once,
+    for jobs that read them several times (a scalar, then a window, ...).
+    """
+    rows = cleaned_mentions(read_raw_mentions(spark, data_dir), token_lookup(spark, data_dir),
                             keep_raw_symbol=keep_raw_symbol)
+    return materialize_rows(rows, "cleaned") if materialize else rows
 
 
 def current_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics job run at the newest cleaned timestamp."""
-    rows = cleaned(spark, data_dir)
+    """The metrics job run at the newest cleaned timestamp, materialized.
+
+    The cleaned rows and the metrics are checkpointed to the shared folder, so
+    the newest-timestamp subquery and every board read stored rows instead of
+    recomputing the pipeline.
+    """
+    rows = cleaned(spark, data_dir, materialize=True)
     end = newest_timestamp(rows)
     if end is None:
         return rolling.backfill_metrics(rows, 1, 0)
-    return rolling.rolling_metrics(rows, end)
+    return materialize_rows(rolling.rolling_metrics(rows, end), "metrics")
 
 
 def snapshot_prices(spark: SparkSession, data_dir: str) -> DataFrame:

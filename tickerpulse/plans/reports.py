@@ -166,7 +166,7 @@ def mention_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _metrics_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The (date, symbol, count) columns of the full metrics table: every row the
     default backfill emits, count null as 0."""
-    rows = cleaned(spark, data_dir)
+    rows = cleaned(spark, data_dir, materialize=True)
     end = newest_timestamp(rows)
     if end is None:
         return rows.withColumn("count", F.coalesce("count", F.lit(0.0)))
