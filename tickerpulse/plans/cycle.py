@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tickerpulse.operators import boards, listings, rolling
 from tickerpulse.operators.cleaning import TokenLookup
 from tickerpulse.operators.ingest import newest_timestamp
-from tickerpulse.plans.inputs import cleaned, snapshot_prices, token_lookup
+from tickerpulse.plans.inputs import cleaned, current_metrics, snapshot_prices, token_lookup
 from tickerpulse.plans.mentions import CLEANED_TABLE, ingest_run
 from tickerpulse.plans.metrics import METRICS_TABLE, store_metrics
 from tickerpulse.plans.prices import PRICE_SCHEMA
