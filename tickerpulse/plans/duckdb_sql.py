@@ -535,3 +535,97 @@ st AS (SELECT a.*, h.as_of FROM arrived a JOIN hours h USING (arrived_hour)),
 """ + _frame_metrics_sql(
     "st", "r.as_of - 1296000", "u.arrived_hour <= r.arrived_hour",
     'r."timestamp" > r.as_of - 86400'))
+
+
+# Quote responses: one row per (batch, coin key) of bodies that are JSON objects.
+QUOTES_CTE = """
+qb AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id) AS rn FROM quote_batches) WHERE rn = 1),
+qok AS (SELECT * FROM qb WHERE coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)),
+qcoins AS (SELECT batch_id, run_id, requested_at, body, unnest(json_keys(body)) AS coin FROM qok),
+quotes AS (
+  SELECT batch_id, run_id, requested_at, coin, v,
+         TRY_CAST(json_extract_string(v, '$.usd') AS DOUBLE) AS usd,
+         TRY_CAST(json_extract_string(v, '$.usd_market_cap') AS DOUBLE) AS usd_market_cap,
+         TRY_CAST(json_extract_string(v, '$.usd_24h_vol') AS DOUBLE) AS usd_24h_vol,
+         TRY_CAST(json_extract_string(v, '$.usd_24h_change') AS DOUBLE) AS usd_24h_change,
+         TRY_CAST(json_extract_string(v, '$.last_updated_at') AS BIGINT) AS last_updated_at
+  FROM (SELECT *, json_extract(body, '/' || replace(replace(coin, '~', '~0'), '/', '~1')) AS v FROM qcoins)
+),
+hourly AS (
+  SELECT *, CASE WHEN minute(requested_at) >= 44
+                 THEN CAST(epoch(date_trunc('hour', requested_at)) AS BIGINT)
+                 ELSE CAST(floor(last_updated_at / 3600) * 3600 AS BIGINT) END AS hour
+  FROM quotes
+),
+hourly_rows AS (
+  SELECT CAST(hour AS VARCHAR) || '-' || coin AS id, coin AS symbol, hour AS last_updated_at,
+         coalesce(usd, 0) AS usd, coalesce(usd_24h_change, 0) AS usd_24h_change,
+         CAST(trunc(coalesce(usd_market_cap, 0)) AS BIGINT) AS usd_market_cap,
+         CAST(trunc(coalesce(usd_24h_vol, 0)) AS BIGINT) AS usd_24h_vol,
+         requested_at, batch_id
+  FROM hourly WHERE hour IS NOT NULL
+),
+pricedata AS (
+  SELECT id, symbol, last_updated_at, usd, usd_24h_change, usd_market_cap, usd_24h_vol FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY requested_at, batch_id) AS rn
+    FROM hourly_rows) WHERE rn = 1
+)
+"""
+
+SCAN_QUOTES_SQL = "WITH " + QUOTES_CTE + """
+SELECT batch_id, run_id, requested_at, coin, usd, usd_market_cap, usd_24h_vol, usd_24h_change,
+       last_updated_at FROM quotes
+"""
+
+HOURLY_QUOTES_SQL = "WITH " + QUOTES_CTE + "SELECT * FROM pricedata"
+
+LATEST_QUOTES_SQL = "WITH " + QUOTES_CTE + """
+SELECT id, symbol, last_updated_at, usd, usd_24h_change, usd_market_cap, usd_24h_vol FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY last_updated_at DESC) AS rn
+  FROM pricedata) WHERE rn = 1
+"""
+
+QUOTE_BATCH_ERRORS_SQL = """
+SELECT batch_id, any_value(run_id) AS run_id, any_value(requested_at) AS requested_at,
+       CASE WHEN trim(any_value(body), E' \\t\\r\\n') = '' THEN 'empty' ELSE 'invalid_json' END AS reason,
+       count(*) AS copies
+FROM quote_batches
+WHERE NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)
+GROUP BY batch_id
+"""
+
+LISTING_SNAPSHOT_LAST_ROW_TIME_SQL = "WITH " + SNAPSHOT_CTE.replace(
+    "newest_fetch AS (", "newest_fetch0 AS (").replace(
+    "snapshot AS (", """newest_fetch AS (SELECT f FROM newest_fetch0),
+last_time AS (
+  SELECT arg_max("timestamp", (page, position)) AS t FROM price_rows
+  WHERE fetch_id = (SELECT f FROM newest_fetch)
+),
+snapshot AS (""").replace(
+    "PARTITION BY id ORDER BY page, position) AS rn\n    FROM price_rows",
+    "PARTITION BY id ORDER BY page, position) AS rn\n    FROM (SELECT * REPLACE ((SELECT t FROM last_time) AS \"timestamp\") FROM price_rows)"
+) + f"SELECT {PRICE_COLUMNS_SQL} FROM snapshot"
+
+MENTION_QUALITY_SUMMARY_SQL = _with_cleaned("""
+, r AS (SELECT * FROM tweetvolumeshours),
+distinct_rows AS (SELECT DISTINCT * FROM r),
+versions AS (SELECT id, count(*) AS v FROM distinct_rows GROUP BY id),
+raw_clean AS (
+  SELECT coalesce(c.cleaned, 'NOT_A_SYMBOL') AS cleaned
+  FROM r LEFT JOIN cleaned_map c ON r.symbol = c.raw_symbol
+)
+SELECT * FROM (VALUES
+  ('rows', (SELECT count(*) FROM r)),
+  ('distinct_ids', (SELECT count(DISTINCT id) FROM r)),
+  ('null_symbol', (SELECT count(*) FROM r WHERE symbol IS NULL)),
+  ('empty_symbol', (SELECT count(*) FROM r WHERE symbol = '')),
+  ('null_count', (SELECT count(*) FROM r WHERE "count" IS NULL)),
+  ('zero_count', (SELECT count(*) FROM r WHERE "count" = 0)),
+  ('null_sentiment', (SELECT count(*) FROM r WHERE sentiment IS NULL)),
+  ('nan_sentiment', (SELECT count(*) FROM r WHERE isnan(sentiment))),
+  ('late_rows', (SELECT count(*) FROM r WHERE scanned_at > "date" + INTERVAL 25 HOUR)),
+  ('repeat_rows', (SELECT count(*) FROM r) - (SELECT count(*) FROM distinct_rows)),
+  ('conflicting_ids', (SELECT count(*) FROM versions WHERE v >= 2)),
+  ('sentinel_rows', (SELECT count(*) FROM raw_clean WHERE cleaned = 'NOT_A_SYMBOL'))
+) AS t("check", "rows")
+""")
