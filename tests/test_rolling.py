@@ -119,3 +119,12 @@ def test_backfill_equals_repeated_daily_runs(spark):
     assert backfill.keys() == expected.keys()
     for key, row in expected.items():
         assert all(_close(a, b) for a, b in zip(row, backfill[key])), key
+
+
+def test_all_frames_share_one_exchange_and_no_python(spark):
+    df = _rows(spark, _random_rows(5, n=200))
+    plan = rolling.rolling_metrics(df, T0 + 10**8)._jdf.queryExecution().executedPlan().toString()
+    window_exchanges = [line for line in plan.splitlines()
+                        if "Exchange hashpartitioning(symbol" in line]
+    assert len(window_exchanges) == 1, plan
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
