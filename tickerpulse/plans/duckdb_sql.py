@@ -629,3 +629,41 @@ SELECT * FROM (VALUES
   ('sentinel_rows', (SELECT count(*) FROM raw_clean WHERE cleaned = 'NOT_A_SYMBOL'))
 ) AS t("check", "rows")
 """)
+
+
+def _count_of(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+# Row counts of the five serving tables after one refresh.
+REFRESH_SERVING_TABLES_SQL = f"""
+SELECT * FROM (VALUES
+  ('trending', {_count_of(TRENDING_SQL)}),
+  ('volatile', {_count_of(VOLATILE_SQL)}),
+  ('decreasing', {_count_of(DECREASING_SQL)}),
+  ('tweet_trend', {_count_of(TWEET_TREND_SQL)}),
+  ('token_stats', {_count_of(TOKEN_STATS_SQL)})
+) AS t(table_name, "rows")
+"""
+
+# One hourly cycle from empty stores at the newest raw hour.
+_CYCLE_CTE = CLEANED_MENTIONS_CTE + """,
+cyc AS (SELECT max("timestamp") AS e FROM tweetvolumeshours),
+""" + metrics_cte("cm", "cleaned", "(SELECT e FROM cyc) - 1296000", "(SELECT e FROM cyc)",
+                  "(SELECT e FROM cyc) - 86400") + """,
+cm_snap AS (SELECT * FROM cm WHERE "timestamp" >= (SELECT max("timestamp") FROM cm)
+            AND symbol <> 'NOT_A_SYMBOL')
+"""
+
+HOURLY_CYCLE_SQL = "WITH " + _CYCLE_CTE + "," + SNAPSHOT_CTE + """
+SELECT * FROM (VALUES
+  ('tweetvolumescleaned', (SELECT count(*) FROM cleaned)),
+  ('rsd_metrics', (SELECT count(*) FROM cm)),
+  ('cmc_price', (SELECT count(*) FROM snapshot)),
+  ('trending', (SELECT least(10, count(*)) FROM cm_snap WHERE "count" >= 100)),
+  ('volatile', (SELECT least(10, count(*)) FROM cm_snap WHERE "count" >= 100)),
+  ('decreasing', (SELECT least(10, count(*)) FROM cm_snap WHERE "count" >= 100)),
+  ('tweet_trend', (SELECT count(DISTINCT date_trunc('day', "date")) FROM cm WHERE symbol <> 'NOT_A_SYMBOL')),
+  ('token_stats', (SELECT count(*) FROM cm_snap))
+) AS t(table_name, "rows")
+"""
