@@ -25,3 +25,9 @@ def test_hour_rule_truncation_and_bad_bodies(spark):
     assert {r["id"] for r in rows} == {f"{nine}-Alpha Coin", f"{nine + 3600}-Alpha Coin"}
     errors = {r["batch_id"]: r["reason"] for r in prices.quote_batch_errors_from(batches).collect()}
     assert errors == {3: "invalid_json", 4: "empty"}
+
+
+def test_a_value_that_is_no_object_leaves_the_other_coins(spark):
+    batches = spark.createDataFrame([(1, 1, dt.datetime(2024, 3, 5, 10, 43), '{"a": {"usd": 1.5}, "b": 5}')], QUOTE_BATCHES)
+    assert {(r["coin"], r["usd"]) for r in prices.parse_quotes(batches).collect()} == {("a", 1.5), ("b", None)}
+    assert prices.quote_batch_errors_from(batches).count() == 0

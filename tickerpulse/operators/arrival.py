@@ -41,3 +41,22 @@ def first_arrival(raw: DataFrame) -> DataFrame:
     return (raw.withColumn("_arrival_rank", F.row_number().over(w))
             .where(F.col("_arrival_rank") == 1)
             .drop("_arrival_rank"))
+
+
+def first_arrivals_between(raw: DataFrame, start: int, end: int) -> DataFrame:
+    """First arrivals whose ``timestamp`` lies in [start, end]; a filter the full-width scan prunes on.
+
+    Copies of an id can carry different timestamps. Copies outside the range are
+    read with only the ordering columns, and an id whose first arrival is one of
+    them is left out.
+    """
+    in_range = F.col("timestamp").between(start, end)
+    order_cols = ["scanned_at", "count", "sentiment", "timestamp", "symbol", "timezone"]
+    winners = first_arrival(raw.where(in_range))
+    outside = (raw.where(~in_range | F.col("timestamp").isNull())
+               .join(winners.select("id"), "id", "left_semi")
+               .groupBy("id").agg(F.min(F.struct(*order_cols)).alias("_earliest_outside")))
+    return (winners.join(outside, "id", "left")
+            .where(F.col("_earliest_outside").isNull()
+                   | (F.struct(*order_cols) < F.col("_earliest_outside")))
+            .drop("_earliest_outside"))

@@ -222,15 +222,16 @@ def replay_hourly_metrics(cleaned: DataFrame, lookback: int = LOOKBACK_SECONDS,
     keys = ["symbol", "_chunk"]
     w = Window.partitionBy(*keys).orderBy("timestamp", "id")
     by_time = Window.partitionBy(*keys).orderBy("timestamp").rangeBetween(-lookback, 0)
-    later_peers = (Window.partitionBy(*keys, "timestamp").orderBy("id")
-                   .rowsBetween(1, Window.unboundedFollowing))
+    peers = Window.partitionBy(*keys, "timestamp")
+    peers_so_far = peers.orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
 
     count = F.nanvl(F.col("count"), F.lit(None).cast("double"))
     sentiment = F.nanvl(F.col("sentiment"), F.lit(None).cast("double"))
     t = F.col("timestamp")
 
     def bounded(agg) -> Column:
-        return F.coalesce(agg.over(by_time), F.lit(0)) - F.coalesce(agg.over(later_peers), F.lit(0))
+        later_peers = F.coalesce(agg.over(peers), F.lit(0)) - F.coalesce(agg.over(peers_so_far), F.lit(0))
+        return F.coalesce(agg.over(by_time), F.lit(0)) - later_peers
 
     # Sums over the time-bounded frame (used only where the row frame is cut).
     n_cnt = bounded(F.count(count))

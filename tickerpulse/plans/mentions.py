@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.timefmt import LOOKBACK_SECONDS
-from tickerpulse.operators.arrival import arrival_order, first_arrival, normalize_raw
+from tickerpulse.operators.arrival import arrival_order, first_arrival, first_arrivals_between, normalize_raw
 from tickerpulse.operators.cleaning import (
     TokenLookup, clean_symbols, distinct_tokens, with_longest_prefix)
 from tickerpulse.operators.ingest import clean_rows, cleaned_mentions, newest_timestamp
@@ -133,16 +133,7 @@ def scan_mentions(spark: SparkSession, data_dir: str, lookback: int = LOOKBACK_S
     end = newest_timestamp(raw)
     if end is None:
         return raw.select(*RAW_COLUMNS)
-    in_range = F.col("timestamp").between(end - lookback, end)
-    order_cols = ["scanned_at", "count", "sentiment", "timestamp", "symbol", "timezone"]
-    winners = first_arrival(raw.where(in_range))
-    outside = (raw.where(~in_range | F.col("timestamp").isNull())
-               .join(winners.select("id"), "id", "left_semi")
-               .groupBy("id").agg(F.min(F.struct(*order_cols)).alias("_earliest_outside")))
-    kept = (winners.join(outside, "id", "left")
-            .where(F.col("_earliest_outside").isNull()
-                   | (F.struct(*order_cols) < F.col("_earliest_outside"))))
-    return kept.select(*RAW_COLUMNS)
+    return first_arrivals_between(raw, end - lookback, end).select(*RAW_COLUMNS)
 
 
 def _split_store(spark: SparkSession, data_dir: str, cut: dt.datetime, copies: int) -> tuple:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tickerpulse.functions.timefmt import epoch_seconds, from_epoch_seconds, hour_of
 from tickerpulse.operators import listings
-from tickerpulse.schemas import COIN_QUOTE, HOURLY_QUOTE_COLUMNS, LISTING_MEASURES, QUOTE_BODY
+from tickerpulse.schemas import COIN_QUOTE, HOURLY_QUOTE_COLUMNS, LISTING_MEASURES
 from tickerpulse.session import new_folder
 from tickerpulse.sources.store import TableStore
 from tickerpulse.sources.tables import read_listing_pages, read_quote_batches
@@ -122,16 +122,19 @@ def distinct_batches(batches: DataFrame) -> DataFrame:
     return batches.dropDuplicates(["batch_id"])
 
 
-def _is_object(body: F.Column) -> F.Column:
-    parsed = F.from_json(body, T.MapType(T.StringType(), T.StringType()))
-    return parsed.isNotNull()
+def quote_entries(body: F.Column) -> F.Column:
+    """The coins of a response body with their values as JSON text; null if the body is no JSON object."""
+    return F.from_json(body, T.MapType(T.StringType(), T.StringType()))
 
 
 def parse_quotes(batches: DataFrame) -> DataFrame:
-    """One row per (batch, coin) of every response body that is a JSON object."""
-    parsed = distinct_batches(batches).withColumn("_quotes", F.from_json("body", QUOTE_BODY))
-    coins = parsed.where(F.col("_quotes").isNotNull()).select(
-        "batch_id", "run_id", "requested_at", F.explode("_quotes").alias("coin", "q"))
+    """One row per (batch, coin) of every response body that is a JSON object.
+
+    A coin whose value is no object has null fields and does not affect the others.
+    """
+    coins = distinct_batches(batches).select(
+        "batch_id", "run_id", "requested_at", F.explode(quote_entries(F.col("body"))).alias("coin", "_value"))
+    coins = coins.withColumn("q", F.from_json("_value", COIN_QUOTE))
     return coins.select("batch_id", "run_id", "requested_at", "coin",
                         *[F.col(f"q.{f.name}").alias(f.name) for f in COIN_QUOTE.fields])
 
@@ -149,7 +152,7 @@ def quote_batch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_batch_errors_from(batches: DataFrame) -> DataFrame:
     """One row per batch whose body is empty or not a JSON object, with its copies."""
     reason = F.when(F.trim(F.col("body"), F.lit(" \t\r\n")) == "", F.lit("empty")).otherwise(F.lit("invalid_json"))
-    return (batches.where(~F.coalesce(_is_object(F.col("body")), F.lit(False)))
+    return (batches.where(quote_entries(F.col("body")).isNull())
             .groupBy("batch_id")
             .agg(F.first("run_id").alias("run_id"), F.first("requested_at").alias("requested_at"),
                  F.first("body").alias("body"), F.count(F.lit(1)).alias("copies"))

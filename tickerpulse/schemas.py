@@ -111,7 +111,6 @@ COIN_QUOTE = T.StructType([
     T.StructField("usd_24h_change", T.DoubleType()),
     T.StructField("last_updated_at", T.LongType()),
 ])
-QUOTE_BODY = T.MapType(T.StringType(), COIN_QUOTE)
 # The hourly quote table (pricedata), keyed by id.
 HOURLY_QUOTE_COLUMNS = ["id", "symbol", "last_updated_at", "usd", "usd_24h_change",
                         "usd_market_cap", "usd_24h_vol"]
