@@ -7,7 +7,7 @@ import numpy as np
 
 from tickerpulse.llm.components import components
 from tickerpulse.llm.embedding_pairs import embedding_links
-from tickerpulse.llm.ngram_join import fragment_keys, ngram_components, ngram_sets, overlap_links, spanning_links
+from tickerpulse.llm.ngram_join import COUNTED, fragment_keys, ngram_components, ngram_sets, overlap_links, spanning_links
 from tickerpulse.llm.scratch import Scratch
 from tickerpulse.llm import text_arrays as ta
 
@@ -56,11 +56,12 @@ def test_similar_sets_share_a_fragment():
     rows = near_copies(5, texts=60)
     data, offsets = ta.text_bytes(pa.array([text for _, text in rows]))
     grams, first = ngram_sets(data, offsets, 3)
-    keys, sets = fragment_keys(grams, first, 90)
-    of = [set(keys[sets == n].tolist()) for n in range(len(rows))]
-    linked = overlap_links(grams, first, 90)
-    assert linked.sum() > len(rows)
-    assert all(of[a] & of[b] for a, b in np.argwhere(linked))
+    for percent, left_out in itertools.product((80, 90), (0, 0.5, 1)):
+        keys, sets = fragment_keys(grams, first, percent, np.random.default_rng(1).random(COUNTED) < left_out)
+        of = [set(keys[sets == n].tolist()) for n in range(len(rows))]
+        linked = overlap_links(grams, first, percent)
+        assert linked.sum() > len(rows)
+        assert all(of[a] & of[b] for a, b in np.argwhere(linked))
 
 
 def test_ngram_components_equal_brute_force(spark):

@@ -3,7 +3,8 @@
 The n-grams of the corpus have one global order, that of their hashes. It is cut
 into fragments. Two sets that are similar enough differ in fewer n-grams than
 there are fragments, so some fragment is the same in both: documents that share one
-are candidates. Within groups of candidates, overlaps are counted fragment by
+are candidates. N-grams that very many documents hold, such as those of a common
+notice, are left out of the fragments: two sets differ no more without them. Within groups of candidates, overlaps are counted fragment by
 fragment and summed for every pair, which gives the exact similarity.
 
 Only spanning links leave a task, never all pairs of a group.
@@ -27,8 +28,8 @@ from tickerpulse.llm.scratch import Scratch
 BLOCK_DOCS, BLOCK_NGRAMS = 400, 2_000_000
 #: N-grams of a fragment while overlaps are counted.
 FRAGMENT = 4096
-#: Fragments beyond those that the similarity needs: so many may be empty in both sets.
-SPARE = 2
+#: N-grams are counted by this many hash values; those in so large a share of documents are left out of fragments.
+COUNTED, COMMON = 1 << 20, 0.003
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,14 +63,31 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array([*bounds, bounds[-1] * 100 // percent + 1])
 
 
-def fragment_keys(grams: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def spare_fragments(size: np.ndarray, most_different: np.ndarray) -> np.ndarray:
+    """Fragments beyond those that the similarity needs, for sets of a size: about as many as may be empty by chance.
+
+    Similar sets then share a fragment that isn't empty, unless more than these are; only such sets need keys for
+    empty fragments, which unlike sets have in common too.
+    """
+    spare = np.full(len(size), 2)
+    for _ in range(12):
+        pieces = most_different + 1 + spare
+        empty = pieces * np.exp(-size / pieces)
+        spare = np.minimum(np.ceil(empty + 4 * np.sqrt(empty)).astype(int) + 1, most_different + 2)
+    return spare
+
+
+def fragment_keys(grams: np.ndarray, first: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A key for each fragment of each set, and the set it is from; similar sets share a key at least.
 
     Sets are cut for their own size class and for the one below, where they may be the larger of a pair.
+    common: marks the hash values of n-grams to leave out; any will do that are the same for all sets.
     """
     sizes = np.diff(first)
     if not len(grams):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    rare = ~common[(grams & np.uint64(COUNTED - 1)).astype(np.int64)]
+    grams, first = grams[rare], np.concatenate([[0], np.cumsum(rare)])[first]
     bounds = size_classes(percent, int(sizes.max()))
     own = np.searchsorted(bounds, sizes, "right") - 1
     sums = np.zeros(len(grams) + 1, np.uint64)
@@ -78,10 +96,11 @@ def fragment_keys(grams: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
     for below in (0, 1):
         size_class = own - below
         most_different = (bounds[np.maximum(size_class, 0) + 1] - 1) * (100 - percent) // percent
-        pieces = np.where(most_different > 0, most_different + 1 + SPARE, 1 - below)
+        spare = spare_fragments(bounds[np.maximum(size_class, 0)], most_different)
+        pieces = np.where(most_different > 0, most_different + 1 + spare, 1 - below)
         pieces[(size_class < 0) | (sizes == 0)] = 0
         base = np.concatenate([[0], np.cumsum(pieces)])
-        doc = np.repeat(np.arange(len(sizes)), sizes)
+        doc = np.repeat(np.arange(len(sizes)), np.diff(first))
         used = pieces[doc] > 0
         piece = base[doc] + (((grams >> np.uint64(32)) * pieces[doc].astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
         filled = np.bincount(piece[used], minlength=base[-1])
@@ -91,7 +110,7 @@ def fragment_keys(grams: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
         number = np.arange(base[-1]) - base[owner]
         label = ta.mix((size_class[owner].astype(np.uint64) << np.uint64(32)) + number.astype(np.uint64))
         empty = filled == 0
-        many_empty = np.bincount(owner[empty], minlength=len(sizes)) > SPARE
+        many_empty = np.bincount(owner[empty], minlength=len(sizes)) >= pieces - most_different
         take = ~empty | many_empty[owner]
         keys.append(ta.mix(sums[at + filled] - sums[at] + label)[take])
         sets.append(owner[take])
@@ -114,14 +133,30 @@ def _summaries(size: int):
     return run
 
 
-def _candidate_keys(size: int, percent: int):
+def _frequent(size: int):
+    """Hash values of n-grams that a large share of a partition's documents hold, with their number."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, docs = np.zeros(COUNTED, np.int64), 0
+        for batch in batches:
+            docs += len(batch)
+            for _, _, data, offsets in ta.chunks(batch.column("text")):
+                grams, _ = ngram_sets(data, offsets, size)
+                counts += np.bincount((grams & np.uint64(COUNTED - 1)).astype(np.int64), minlength=COUNTED)
+        at = np.flatnonzero(counts >= max(2, COMMON * docs))
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], names=["value", "docs"])
+    return run
+
+
+def _candidate_keys(size: int, percent: int, frequent: np.ndarray):
     """Fragment keys of each document. Of documents in one batch that share a key, the first keeps it;
     the others name that document as ``near`` once, so that a common fragment stays a small group."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.zeros(COUNTED, bool)
+        common[frequent] = True
         for batch in batches:
             keys, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for begin, end, data, offsets in ta.chunks(batch.column("text")):
-                key, doc = fragment_keys(*ngram_sets(data, offsets, size), percent)
+                key, doc = fragment_keys(*ngram_sets(data, offsets, size), percent, common)
                 keys.append(key)
                 docs.append(doc + begin)
             key, doc = np.concatenate(keys), np.concatenate(docs)
@@ -207,7 +242,10 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     same = ["n_shingles", "print_1", "print_2"]
     firsts = scratch.keep(sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("first_id")))
 
-    keys = texts.where("doc_id IS NOT NULL").mapInArrow(_candidate_keys(size, percent), "key long, doc_id long, near long")
+    # At most COUNTED values.
+    frequent = (texts.mapInArrow(_frequent(size), "value long, docs long").groupBy("value").agg(F.sum("docs").alias("docs"))
+                .where(F.col("docs") >= max(2, COMMON * sets.count())).select("value").toArrow().column("value").to_numpy())
+    keys = texts.where("doc_id IS NOT NULL").mapInArrow(_candidate_keys(size, percent, frequent), "key long, doc_id long, near long")
     nearest = F.min("doc_id").over(Window.partitionBy("key"))
     candidates = keys.select(F.col("doc_id").alias("a"), F.when(F.col("near") != F.col("doc_id"), F.col("near")).otherwise(nearest).alias("b"))
     groups = components(candidates, scratch)
