@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tickerpulse.llm import packing
 from tickerpulse.llm.chat_format import format_chats, loss_text, parse_chat
 from tickerpulse.llm.decontaminate import closest, find_leaks, without_leaks
 from tickerpulse.llm.license_scan import PHRASES, scan_licenses
@@ -177,6 +178,18 @@ def test_packing_holds_every_id_once(spark, tokenizer):
     assert sum(r["length"] for r in packed) >= 0.85 * 128 * (len(windows) - 1)
 
 
+def test_near_copies_meet_among_many_shards(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_DOCS", 20)
+    draw, rows = random.Random(3), []
+    for group in range(400):
+        words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)]
+        rows += [(group, " ".join(words)), (group + 1000, " ".join(words[:-1] + ["changed"]))]
+    rows += [(5000 + n, "the same text again") for n in range(100)]
+    shard = {r["doc_id"]: r["sequence_id"] >> 32 for r in pack_documents(spark.createDataFrame(rows, DOCS), tokenizer, window=256).collect()}
+    assert sum(shard[n] == shard[n + 1000] for n in range(400)) > 300
+    assert max(Counter(shard.values()).values()) < 40  # a large group of copies fills several shards
+
+
 def test_shards_move_rows_only_into_the_new_one(spark):
     rows = [(n, "é" * (n % 7)) for n in range(3000)] + [(None, None), (5, "again")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], DOCS + ", shard int")

@@ -1,14 +1,16 @@
 """Pack tokenized documents into training windows, next to documents that read alike.
 
 Whole windows of long documents stand alone. What is left of each document goes into
-one of many shards, each with its own inverted index. A document opens a window; BM25
-returns the unused neighbours it shares most with, which fill the window in that order.
+one of many shards, each with its own inverted index. Shards are ranges of an order by
+content, so that documents that read alike mostly meet, however many shards there are.
+A document opens a window; BM25 returns the unused neighbours it shares most with, which fill the window in that order.
 The one that no longer fits is cut, and its rest opens the next window.
 """
 
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,6 +73,32 @@ def _documents_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["token", "docs"])
 
 
+def _places(weight: np.ndarray, borders: list[int] | None = None):
+    """The place of each rest in an order by content or, given the borders between shards, all pieces with their shard.
+
+    Each term draws a number, the same in all documents, divided by its weight in the
+    document. The terms with the least draws make the place: two documents begin with the
+    same term as often as the weights of their terms overlap. The last bits are from the
+    piece's hash and spread large groups of copies over several shards.
+    """
+    draws = np.random.default_rng(7).exponential(size=(3, len(weight)))
+
+    def place(ids: bytes, length: int, spread: int) -> int:
+        found, count = np.unique(read_ids(ids, length), return_counts=True)
+        first, second, third = (found[(draws[:, found] / np.maximum(weight[found] * count / (count + K1), 1e-9)).argmin(1)] & 0xFFFF).tolist()
+        return first << 47 | second << 31 | third << 15 | spread & 0x7FFF
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, length, spread = (batch.column(c).to_pylist() for c in ("ids", "length", "spread"))
+            if borders is None:
+                yield pa.RecordBatch.from_arrays([pa.array(map(place, ids, length, spread), pa.int64())], names=["place"])
+            else:
+                shards = [s % (len(borders) + 1) if i is None else bisect_left(borders, place(i, n, s)) for i, n, s in zip(ids, length, spread)]
+                yield batch.drop_columns(["spread"]).append_column("shard", pa.array(shards, pa.int64()))
+    return run
+
+
 class Index:
     """A BM25 inverted index over the documents of one shard."""
 
@@ -184,7 +212,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     rests = pieces.where("ids IS NOT NULL").count()
     token, with_token = found.column("token").to_numpy(), found.column("docs").to_numpy()
     weight = np.zeros(int(token.max(initial=0)) + 1)
-    weight[token] = np.log(1 + (rests - with_token + 0.5) / (with_token + 0.5))
+    weight[token] = np.where(token == end_id, 0, np.log(1 + (rests - with_token + 0.5) / (with_token + 0.5)))
     shards = max(1, -(-rests // SHARD_DOCS))
-    return (pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start", "length"), F.lit(shards)))
-            .groupBy("shard").applyInArrow(_pack_shard(window, weight), PACKED))
+    spread = pieces.withColumn("spread", F.xxhash64("doc_id", "start", "length"))
+    if shards > 1:
+        shared = weight.copy()  # terms of a single text bring none together
+        shared[token[with_token == 1]] = 0
+        places = spread.where("ids IS NOT NULL").select("ids", "length", "spread").mapInArrow(_places(shared), "place long")
+        borders = places.agg(F.percentile_approx("place", [n / shards for n in range(1, shards)], max(10_000, 50 * shards))).first()[0]
+        spread = spread.mapInArrow(_places(shared, borders), PIECES + ", shard long")
+    else:
+        spread = spread.drop("spread").withColumn("shard", F.lit(0).cast("long"))
+    return (spread.groupBy("shard").applyInArrow(_pack_shard(window, weight), PACKED))
