@@ -190,6 +190,17 @@ def test_near_copies_meet_among_many_shards(spark, tokenizer, monkeypatch):
     assert max(Counter(shard.values()).values()) < 40  # a large group of copies fills several shards
 
 
+def test_neighbours_share_any_term():
+    # Twenty heavy terms of each document are its own; a light one is shared by two.
+    docs = [np.array([*range(100 * n, 100 * n + 20)] * 2 + [5000 + n % 10] + [6000] * (n // 10), np.uint32) for n in range(20)]
+    weight = np.full(6001, 5.0)
+    weight[5000:], weight[6000] = 1, 0
+    windows = defaultdict(set)
+    for doc, _, _, window, _ in packing.fill_windows(docs, weight, 98):
+        windows[window].add(doc % 10)
+    assert len(windows) == 10 and all(len(w) == 1 for w in windows.values())
+
+
 def test_shards_move_rows_only_into_the_new_one(spark):
     rows = [(n, "é" * (n % 7)) for n in range(3000)] + [(None, None), (5, "again")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], DOCS + ", shard int")

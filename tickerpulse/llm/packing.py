@@ -3,8 +3,9 @@
 Whole windows of long documents stand alone. What is left of each document goes into
 one of many shards, each with its own inverted index. Shards are ranges of an order by
 content, so that documents that read alike mostly meet, however many shards there are.
-A document opens a window; BM25 returns the unused neighbours it shares most with, which fill the window in that order.
-The one that no longer fits is cut, and its rest opens the next window.
+A document opens a window; BM25 over all its terms returns the unused neighbours it
+shares most with, which fill the window in that order. The one that no longer fits is
+cut, and its rest opens the next window.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from tickerpulse.llm.tokens import encode_column
 
 #: Documents of a shard, on average at most.
 SHARD_DOCS = 6000
-#: Terms of a document that ask for neighbours: those that weigh most in it.
-QUERY_TERMS = 12
+#: A term in more than one of so many documents of a shard has its scores in a full row, which is faster to add.
+FULL_ROW = 8
 #: A window with at most this many free places is full.
 SPARE = 16
 K1, B = 1.2, 0.75
@@ -109,18 +110,22 @@ class Index:
         self.terms, self.first = np.unique(term, return_index=True)
         self.first = np.append(self.first, len(term))
         self.scores = (weight[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[self.docs] / sizes.mean()))).astype(np.float32)
-        # The terms that weigh most in each document.
-        order = np.lexsort((-self.scores, self.docs))
-        begins = np.searchsorted(self.docs[order], np.arange(len(docs) + 1))
-        places = np.searchsorted(self.terms, term[order])
-        self.queries = [places[a:min(b, a + QUERY_TERMS)] for a, b in zip(begins[:-1], begins[1:])]
+        self.rows = {}
+        for place in np.flatnonzero(np.diff(self.first) * FULL_ROW > len(docs)).tolist():
+            at = slice(self.first[place], self.first[place + 1])
+            self.rows[place] = np.zeros(len(docs), np.float32)
+            self.rows[place][self.docs[at]] = self.scores[at]
+        self.texts = docs
 
     def neighbours(self, doc: int, free: np.ndarray) -> np.ndarray:
         """Unused documents that share terms with this one, best first."""
         scores = np.zeros(len(free), np.float32)
-        for term in self.queries[doc]:
-            at = slice(self.first[term], self.first[term + 1])
-            scores[self.docs[at]] += self.scores[at]
+        for place in np.searchsorted(self.terms, np.unique(self.texts[doc])).tolist():
+            if place in self.rows:
+                scores += self.rows[place]
+            else:
+                at = slice(self.first[place], self.first[place + 1])
+                scores[self.docs[at]] += self.scores[at]
         scores[~free] = 0
         found = np.flatnonzero(scores)
         if len(found) > 64:
