@@ -16,7 +16,7 @@ from tickerpulse.llm.chat_format import format_chats, loss_text, parse_chat
 from tickerpulse.llm.decontaminate import closest, find_leaks, without_leaks
 from tickerpulse.llm.license_scan import PHRASES, scan_licenses
 from tickerpulse.llm.packing import pack_documents
-from tickerpulse.llm.personal_data import add_spans, find_personal_data, masked, train_classifier
+from tickerpulse.llm.personal_data import CANDIDATE, add_spans, find_personal_data, masked, spans, train_classifier
 from tickerpulse.llm.quality import isotonic, score_quality
 from tickerpulse.llm.section_tokens import section_tokens
 from tickerpulse.llm.shards import assign_shards, regular_tree
@@ -75,6 +75,19 @@ def test_secrets_are_found_and_masked(spark):
     assert len(texts) == 59 and all(re.fullmatch(r"in 2024 password=\[SECRET\] on page chapter-\d+-of-the-book, mail \[EMAIL\]", t[0]) for t in texts)
 
 
+def test_named_values_and_joined_keys_are_masked(spark):
+    # Made-up passwords and keys; the longest is a well-known example.
+    key = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
+    secrets = ["hunter", "pw1", "s3cr+t/x=", "Tr0ub4dor&3", key, "p!ss,w$rd"]
+    rows = [(n, f"in 2024 password={secrets[n % 6]} on chapter-{n}-of-the-book") for n in range(60)]
+    rows += [(100 + n, f'{{"api_key": "{secrets[n % 6]}"}} and more') for n in range(12)]
+    docs = spark.createDataFrame(rows, DOCS)
+    texts = {r[0]: r[1] for r in add_spans(docs, train_classifier(docs)).select("doc_id", masked(F.col("text"), F.col("spans"))).collect()}
+    assert texts == {n: f"in 2024 password=[SECRET] on chapter-{n}-of-the-book" for n in range(60)} | {100 + n: '{"api_key": "[SECRET]"} and more' for n in range(12)}
+    alone = spark.createDataFrame([(f"see {key}. It, a.b/{'0f' * 10}/c and 10.0.0.1/abcdefgh12",)], "text string")
+    assert [s["text"] for s in alone.select(spans(F.col("text"), CANDIDATE)).first()[0]] == [key, "0f" * 10, "10.0.0.1", "abcdefgh12"]
+
+
 def test_license_phrases_equal_a_plain_search(spark):
     draw = random.Random(4)
     parts = ["under", "the", "MIT", "license", "apache", "version", "2", "cc", "by", "nc", "cc BY-nc", "under the mit license", "Apache License, Version 2", "é"]

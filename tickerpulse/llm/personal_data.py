@@ -1,7 +1,7 @@
 """Personal data and secrets in whole texts.
 
 Emails, IP addresses, card numbers and phone numbers are found by their forms. Other
-words with digits are candidates: labelers that look at their form, at name lists and
+words with digits, and whatever a name like "password" is given, are candidates: labelers that look at their form, at name lists and
 at the context vote on each. Expectation-maximisation estimates how reliable the
 labelers are from where they agree, and its beliefs train the classifier that decides.
 """
@@ -23,15 +23,25 @@ PATTERNS = {
     "card": ("", r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": ("+", r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-#: Words with a digit that may be a secret or a number of a person.
-CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{9,}+"
 
 #: Forms of access keys, digests, and national identity and phone numbers.
-KNOWN_FORMS = r"^(AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|(?=[0-9]*[a-f])[0-9a-f]{16,}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4})$"
+_KNOWN = r"(?:AKIA[0-9A-Z]{16}|gh[a-z]_[0-9A-Za-z]{36}|(?=[0-9]*+[a-f])[0-9a-f]{16,}+|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4})"
+KNOWN_FORMS = f"^{_KNOWN}$"
 #: Names that stand before secrets and personal numbers, and before harmless ones.
 PRIVATE_NAMES = ["account", "api", "auth", "iban", "key", "login", "passport", "password", "passwd", "phone", "pwd", "secret", "ssn", "tel", "token"]
 PUBLIC_NAMES = ["chapter", "doi", "figure", "isbn", "issn", "issue", "model", "page", "part", "section", "version"]
 
+#: What follows a private name and = or :, up to a blank or quote.
+_NAMED = (r"(?<=[=:\s\"'>])(?<=[=:][\s\"'>]{0,3})(?<=(?<![A-Za-z])(?i:" + "|".join(PRIVATE_NAMES) + r")[\s\"']{0,3}[=:]{1,2}[\s\"'>]{0,3})"
+          r"[^\s\"'<>]*[^\s\"'<>.,;:)\]}]")
+# Parts of a word joined by / + or . are one word, except that known forms and IP addresses stand alone.
+_ADDRESS = r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
+_PART = rf"(?!{_KNOWN}(?![A-Za-z0-9_-])|{_ADDRESS})"
+_START = r"(?<![A-Za-z0-9_-])"
+#: Words that may be a secret or a number of a person: named ones, known forms, and others of 9 characters or more with a digit. IP addresses match to keep them apart from what follows.
+CANDIDATE = (rf"{_NAMED}|{_START}{_KNOWN}(?![A-Za-z0-9_-])|{_START}{_ADDRESS}|{_START}(?=[A-Za-z0-9_/+.-]{{9}})(?=(?:{_PART}[A-Za-z_-]++[/+.]++){{0,8}}+{_PART}[A-Za-z_-]*+[0-9])"
+             rf"{_PART}[A-Za-z0-9_-]++(?:[/+.]++{_PART}[A-Za-z0-9_-]++)*+(?:[/+]*+={{1,2}}+)?+")
+
 #: Labelers say yes, no or nothing; how often each answer is expected of harmless and of private words, in parts of all words.
 ANSWERS = ("yes", "no", "none")
 BEFOREHAND = {"yes": (1, 8), "no": (8, 1), "none": (6, 6)}
@@ -87,7 +97,7 @@ def base_spans(text: Column) -> Column:
 
 
 def candidates(text: Column, taken: Column) -> Column:
-    """Words with digits outside the spans ``taken``, with the answers of the labelers and the features of the classifier."""
+    """Words that may be private outside the spans ``taken``, with the answers of the labelers and the features of the classifier."""
     def judged(span):
         word = span["text"]
         before = F.lower(F.substr(text, F.greatest(span["start"] - 23, F.lit(1)), F.least(span["start"], F.lit(24))))
@@ -102,12 +112,12 @@ def candidates(text: Column, taken: Column) -> Column:
             answer(word.rlike(KNOWN_FORMS), word.rlike("^([0-9]+|[^0-9]*[0-9][^0-9]*)$")).alias("form"),
             answer(before.rlike(named.format("|".join(PRIVATE_NAMES))), before.rlike(named.format("|".join(PUBLIC_NAMES)))).alias("names"),
             answer(before.rlike(r"[=:]\s*[\"']?$"), F.lit(False)).alias("context"),
-            answer(digits.between(0.15, 0.9) & (F.length(word) >= 16), digits < 0.15).alias("mixture"),
+            answer(digits.between(0.15, 0.9) & (F.length(word) >= 16), (digits > 0) & (digits < 0.15)).alias("mixture"),
             F.when(F.length(word) < 16, "short").when(F.length(word) < 24, "middle").otherwise("long").alias("size"),
             F.when(word.rlike("^[0-9-]+$"), "digits").when(word.rlike("^[0-9a-f]+$"), "hex").when(word.rlike("^[0-9A-Z]+$"), "capitals").otherwise("mixed").alias("alphabet"))
 
-    free = F.filter(spans(text, CANDIDATE), lambda s: ~F.exists(taken, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])))
-    return F.when(text.rlike("[0-9]"), F.transform(free, judged))
+    free = F.filter(spans(text, CANDIDATE), lambda s: ~s["text"].rlike(f"^{_ADDRESS}$") & ~F.exists(taken, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])))
+    return F.when(text.rlike("[0-9=:]"), F.transform(free, judged))
 
 
 def estimate(patterns: list[dict], rounds: int = 50) -> dict[str, dict[str, float]]:
