@@ -145,6 +145,13 @@ def test_leaks_equal_a_search_by_edit_distance(spark):
     assert {r[0] for r in without_leaks(docs, items).collect()} == {r[0] for r in docs.collect()} - {w[0] for w in want}
 
 
+def test_leaks_in_scripts_without_blanks(spark):
+    items = [(1, "水の流れは絶えずして、しかももとの水にあらず"), (2, "ภาษาไทยเขียนติดกันโดยไม่เว้นวรรค"), (3, "天地玄黄宇宙洪荒日月盈昃辰宿列张")]
+    docs = [(n, f"前後の文章が続く{text}そして終わる") for n, text in items] + [(4, "前abc天地玄黄宇宙洪荒月日盈昃辰宿列张def"), (5, "天地とは関係のない文章である")]
+    found = find_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {tuple(r[:4]) for r in found} == {(n, n, 0, len(text)) for n, text in items} | {(4, 3, 2, 16)}
+
+
 ODD_TEXTS = ["'s", "'", "'re", "'l", "'ll", "s", " ", "  ", "\n", "\t", "a", "É", "1", "23", "!", "?x", "don't", "×", "中", "'S"]
 
 

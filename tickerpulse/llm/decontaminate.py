@@ -59,7 +59,7 @@ class Probes:
 
     def __init__(self, items: list[tuple[int, str]], share: float):
         data, offsets = ta.text_bytes(pa.array([text for _, text in items], pa.string()))
-        starts, ends, first = ta.words(data, offsets, ta.ALPHANUMERIC)
+        starts, ends, first = ta.words(data, offsets, ta.ALPHANUMERIC, split=True)
         hashes = ta.hashes(data, starts, ends)
         self.ids = [item for item, _ in items]
         self.words = [hashes[a:b] for a, b in zip(first[:-1], first[1:])]
@@ -104,7 +104,7 @@ def _leaks(items: list[tuple[int, str]], share: float, clean: bool = False):
         for batch in batches:
             ids, rows, leaky = batch.column("doc_id").to_pylist(), [], np.zeros(len(batch), bool)
             for begin, _, data, offsets in ta.chunks(batch.column("text")):
-                starts, ends, first = ta.words(data, offsets, ta.ALPHANUMERIC)
+                starts, ends, first = ta.words(data, offsets, ta.ALPHANUMERIC, split=True)
                 hashes = ta.hashes(data, starts, ends)
                 hits = probes.hits(hashes, first)
                 slack = probes.errors[hits[:, 1]]
@@ -140,7 +140,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2) -> Dat
 
     docs: ``doc_id`` long, ``text`` string; benchmark: ``item_id`` long, ``text`` string;
     other columns are ignored. Words are runs of ASCII letters (A-Z as a-z), digits and
-    characters beyond ASCII. Returns a row per document row and item found: ``doc_id``,
+    characters beyond ASCII; in scripts written without blanks, such as Chinese, Japanese
+    and Thai, each character is a word. Returns a row per document row and item found: ``doc_id``,
     ``item_id``, ``edits`` (words inserted, deleted or changed), ``item_words`` and
     ``end_word`` (words of the document up to the end of the best place, the first of equals).
 

@@ -21,6 +21,8 @@ _BYTE = np.arange(256)
 SPACED = ~((_BYTE == 0x20) | ((_BYTE >= 9) & (_BYTE <= 13)))
 #: Bytes of words made of ASCII letters and digits and everything beyond ASCII.
 ALPHANUMERIC = (_BYTE >= 0x80) | ((_BYTE >= 48) & (_BYTE <= 57)) | ((_BYTE >= 65) & (_BYTE <= 90)) | ((_BYTE >= 97) & (_BYTE <= 122))
+#: First characters of scripts written without blanks, and the first after them: Thai and Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = np.array([0x0E00, 0x0F00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x2E80, 0x3130, 0x3190, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x1B000, 0x1B170, 0x20000, 0x40000])
 #: A-Z to a-z, other bytes as they are.
 LOWER = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE).astype(np.uint8)
 
@@ -71,8 +73,22 @@ def chunks(column: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         first = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the place of each text's first word (one more at the end)."""
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte of every character of a script written without blanks."""
+    at = np.flatnonzero(data >= 0xE0)
+    lead, second, third = (data[at + k].astype(np.int64) & 0x3F for k in range(3))
+    long = data[at] >= 0xF0
+    code = (lead & 0x0F) << 12 | second << 6 | third
+    code[long] = (lead[long] & 0x07) << 18 | second[long] << 12 | third[long] << 6 | data[at[long] + 3] & 0x3F
+    own = np.searchsorted(UNSPACED, code, "right") % 2 == 1
+    return at[own], at[own] + 2 + long[own]
+
+
+def words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray, split: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the place of each text's first word (one more at the end).
+
+    With ``split``, each character of a script written without blanks is a word.
+    """
     inside = kind[data]
     full = np.flatnonzero(np.diff(offsets))
     begins, stops = inside.copy(), inside.copy()
@@ -80,6 +96,12 @@ def words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[np.n
     stops[:-1] &= ~inside[1:]
     begins[offsets[full]] = inside[offsets[full]]
     stops[offsets[full + 1] - 1] = inside[offsets[full + 1] - 1]
+    if split:
+        first, last = _unspaced(data)
+        begins[first] = stops[last] = True
+        stops[first[first > 0] - 1] |= inside[first[first > 0] - 1]
+        after = last[last < len(data) - 1] + 1
+        begins[after] |= inside[after]
     starts = np.flatnonzero(begins)
     return starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets)
 
