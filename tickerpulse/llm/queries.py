@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpulse.llm.bin_packing import pack_whole
 from tickerpulse.llm.decontaminate import find_leaks
 from tickerpulse.llm.embedding_pairs import embedding_links
 from tickerpulse.llm.license_scan import scan_licenses
@@ -56,6 +57,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(_table(spark, folder, "documents"), tokenizer_file()).drop("ids")
 
 
+def whole_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in as few windows of 2,048 tokens as possible, uncut where they fit into one."""
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    return pack_whole(_table(spark, folder, "documents"), tokenizer, keep_ids=False).drop("ids")
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A shard out of 16 for each document by its id, and its shard out of 17."""
     placed = assign_shards(_table(spark, folder, "documents"), regular_tree(16), grown=regular_tree(17))
