@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-INPUT_TABLES = ["tweetvolumeshours", "ticker_dictionary", "listing_pages", "quote_batches"]
+INPUT_TABLES = ["tweetvolumeshours", "ticker_dictionary", "listing_pages", "quote_batches", "paired_quotes"]
 
 
 def data_root() -> str:

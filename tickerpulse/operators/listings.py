@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerpulse.functions.timefmt import from_epoch_micros, parse_iso_instant_micros
+from tickerpulse.functions.timefmt import epoch_seconds, from_epoch_micros, hour_of, parse_iso_instant_micros
 from tickerpulse.schemas import LISTING_MEASURES, PRICE_COLUMNS
 
 SOURCE = "CMC"
@@ -89,8 +89,9 @@ def newest_fetch_id(pages: DataFrame) -> F.Column:
     return ok.select(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id"))).scalar()
 
 
-def first_per_id(keyed: DataFrame, order: list[str]) -> DataFrame:
-    w = Window.partitionBy("id").orderBy(*order)
+def first_per_id(keyed: DataFrame, order: list[str], per: tuple[str, ...] = ()) -> DataFrame:
+    """The first row of each id in ``order``, apart for each value of the columns ``per``."""
+    w = Window.partitionBy(*per, "id").orderBy(*order)
     return (keyed.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
 
@@ -115,13 +116,34 @@ def listing_history(pages: DataFrame) -> DataFrame:
     return first_per_id(keyed, ["fetched_at", "fetch_id", "page", "position"]).select(*PRICE_COLUMNS)
 
 
-def latest_price_rows(prices: DataFrame) -> DataFrame:
+def latest_price_rows(prices: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Rank-1 rows per exact symbol by timestamp, price, percent_change_24h (ties kept)."""
-    w = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc(), F.col("price").desc(),
+    w = Window.partitionBy(*per, "symbol").orderBy(F.col("timestamp").desc(), F.col("price").desc(),
                                              F.col("percent_change_24h").desc())
     return prices.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def latest_prices(prices: DataFrame) -> DataFrame:
+def latest_prices(prices: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One (symbol, price, percent_change_24h) per symbol: rank-1 rows made distinct."""
-    return latest_price_rows(prices).select("symbol", "price", "percent_change_24h").distinct()
+    return latest_price_rows(prices, per).select(*per, "symbol", "price", "percent_change_24h").distinct()
+
+
+def prices_by_hour(pages: DataFrame, first: int, last: int) -> DataFrame:
+    """The latest price per symbol as the snapshot stood at the end of each hour in which it changed.
+
+    Hours are epoch seconds of their start. Returns ``price_hour``, ``symbol``, ``price``
+    and ``percent_change_24h`` for the hours from ``first`` to ``last`` in which a page
+    arrived, and for the last such hour before them. A snapshot holds the pages of its
+    fetch that had arrived by then.
+    """
+    received = epoch_seconds(hour_of(F.col("fetched_at")))
+    pages = pages.where(page_ok(pages) & (received <= last))
+    newest = pages.groupBy(received.alias("price_hour")).agg(F.max(F.struct("fetched_at", "fetch_id")).alias("newest"))
+    # One row for each hour with a page, so these windows without a key stay small.
+    so_far = Window.orderBy("price_hour").rowsBetween(Window.unboundedPreceding, 0)
+    versions = (newest.select("price_hour", F.max("newest").over(so_far)["fetch_id"].alias("fetch_id"),
+                              F.lead("price_hour").over(Window.orderBy("price_hour")).alias("_until"))
+                .where(F.col("_until").isNull() | (F.col("_until") > first)).drop("_until"))
+    rows = (with_price_keys(flatten_listings(pages.join(versions.select("fetch_id").distinct(), "fetch_id", "left_semi")))
+            .join(versions, "fetch_id").where(received <= F.col("price_hour")))
+    return latest_prices(first_per_id(rows, ["page", "position"], ("price_hour",)), ("price_hour",))

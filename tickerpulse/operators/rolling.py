@@ -14,6 +14,8 @@ take a place in the frame:
 * ``rsd_1``, ``rsd_7``, ``rsd_14`` = sample deviation / mean over f(24), f(168),
   f(336); the deviation is 0 below two values.
 
+NaN and infinite values are skipped like nulls.
+
 A zero or missing divisor gives 0, and every missing number becomes 0
 (``timezone`` stays null).
 
@@ -28,12 +30,14 @@ rows, so no row is ranked in a single task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpulse.functions.timefmt import DAY_SECONDS, LOOKBACK_SECONDS
 from tickerpulse.schemas import METRICS_COLUMNS
-from tickerpulse.session import materialize
 
 # Widest frame, in rows.
 MAX_FRAME = 336
@@ -82,50 +86,83 @@ def _ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator, denominator)
 
 
-def _finish(df: DataFrame) -> DataFrame:
-    """Zero-fill every measure and keep the metrics table's columns."""
+def finish(df: DataFrame, more: list[str] | None = None) -> DataFrame:
+    """Zero-fill every measure and keep the metrics table's columns, and ``more`` behind them."""
     return df.select(
         "id", "timezone", "timestamp", "date", "symbol",
         *[F.coalesce(F.nanvl(F.col(c), F.lit(None).cast("double")), F.lit(0.0)).alias(c)
-          for c in _MEASURE_COLUMNS])
+          for c in _MEASURE_COLUMNS], *(more or []))
+
 
+def _finite(column: str) -> Column:
+    """The value, or null where it is NaN or infinite, so that one bad row spoils no later total."""
+    return F.when(F.abs(column) < float("inf"), F.col(column))
 
-def with_metric_values(df: DataFrame, keys: list[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+
+@dataclass(frozen=True)
+class FrameStart:
+    """A time at which the frames of a row begin at the earliest.
+
+    since: that time, as a column of the row. before: gives an aggregate over all rows of
+    a window partition that lie before it.
+    """
+
+    since: Column
+    before: Callable[[Column, list[str]], Column]
+
+
+def with_metric_values(df: DataFrame, keys: list[str], chunk_rows: int = CHUNK_ROWS,
+                       start: FrameStart | None = None) -> DataFrame:
     """Add the 13 metric columns to every row of ``df``, frames per ``keys``.
 
     ``df`` holds the cleaned columns; nothing is filtered here, so callers
-    restrict the history before and cut the emitted rows after.
+    restrict the history before and cut the emitted rows after. ``start`` keeps
+    the frames of each row from reaching back too far.
 
     Means and value counts over the last n rows are differences of running
     totals, ``total - lag(total, n)``: constant work per row instead of
-    re-aggregating every frame. The deviations use true sliding frames, so no
+    re-aggregating every frame. Where ``start`` cuts a frame, the totals before it
+    are taken off instead. Whole frames use true sliding deviations, so no
     variance is formed from differences of large sums.
     """
     split = split_for_row_frames(df, keys, "date", MAX_FRAME - 1, chunk_rows)
-    w = Window.partitionBy(*keys, "_chunk").orderBy("date", "id")
+    parts = [*keys, "_chunk"]
+    w = Window.partitionBy(*parts).orderBy("date", "id")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
-
-    def frame(n: int) -> Window:
-        return w.rowsBetween(-(n - 1), 0)
-
-    count = F.nanvl(F.col("count"), F.lit(None).cast("double"))
-    sentiment = F.nanvl(F.col("sentiment"), F.lit(None).cast("double"))
-    totals = split.select(
-        "*",
-        F.coalesce(F.sum(count).over(running), F.lit(0.0)).alias("_cs"),
-        F.count(count).over(running).alias("_cn"),
-        F.coalesce(F.sum(sentiment).over(running), F.lit(0.0)).alias("_ss"),
-        F.count(sentiment).over(running).alias("_sn"),
-        F.coalesce(F.stddev_samp(count).over(frame(24)), F.lit(0.0)).alias("_sd24"),
-        F.coalesce(F.stddev_samp(count).over(frame(168)), F.lit(0.0)).alias("_sd168"),
-        F.coalesce(F.stddev_samp(count).over(frame(336)), F.lit(0.0)).alias("_sd336"),
-    )
-
-    def last(total: str, n: int) -> Column:
-        return F.col(total) - F.coalesce(F.lag(total, n).over(w), F.lit(0))
-
-    def mean(total: str, values: str, n: int) -> Column:
-        return _ratio(last(total, n), last(values, n).cast("double"))
+    count, sentiment = _finite("count"), _finite("sentiment")
+    sums = {"_cs": F.sum(count), "_cn": F.count(count), "_ss": F.sum(sentiment), "_sn": F.count(sentiment)}
+    if start is not None:
+        sums["_cq"] = F.sum(count * count)
+
+    def total(agg: Column) -> Column:
+        return F.coalesce(agg, F.lit(0))
+
+    columns = [total(agg.over(running)).alias(name) for name, agg in sums.items()]
+    columns += [total(F.stddev_samp(count).over(w.rowsBetween(1 - n, 0))).alias(f"_sd{n}") for n in (24, 168, 336)]
+    if start is not None:
+        columns += [total(start.before(agg, parts)).alias(f"{name}_before") for name, agg in sums.items()]
+        columns += [start.since.alias("_since"), F.first("timestamp").over(running).alias("_first")]
+    totals = split.select("*", *columns)
+
+    def cut(n: int, inside: Column, whole: Column) -> Column:
+        """``inside`` where the last n rows reach back beyond the start, else ``whole``."""
+        if start is None:
+            return whole
+        return F.when(F.coalesce(F.lag("timestamp", n - 1).over(w), F.col("_first")) < F.col("_since"), inside).otherwise(whole)
+
+    def last(name: str, n: int) -> Column:
+        whole = F.col(name) - F.coalesce(F.lag(name, n).over(w), F.lit(0))
+        return cut(n, F.col(name) - F.col(f"{name}_before"), whole) if start is not None else whole
+
+    def mean(name: str, values: str, n: int) -> Column:
+        return _ratio(last(name, n), last(values, n).cast("double"))
+
+    def deviation(n: int) -> Column:
+        if start is None:
+            return F.col(f"_sd{n}")
+        values, sum_, squares = (F.col(c) - F.col(f"{c}_before") for c in ("_cn", "_cs", "_cq"))
+        variance = F.greatest((squares - sum_ * sum_ / values) / (values - 1), F.lit(0.0))
+        return cut(n, F.when(values >= 2, F.sqrt(variance)).otherwise(0.0), F.col(f"_sd{n}"))
 
     sma1, sma7, sma14 = mean("_cs", "_cn", 24), mean("_cs", "_cn", 168), mean("_cs", "_cn", 336)
     out = totals.select(
@@ -137,17 +174,25 @@ def with_metric_values(df: DataFrame, keys: list[str], chunk_rows: int = CHUNK_R
         sma14.alias("symbol_sma14"),
         mean("_ss", "_sn", 24).alias("sentiment_sma1"),
         mean("_ss", "_sn", 168).alias("sentiment_sma7"),
+        *[deviation(n).alias(f"_deviation{n}") for n in (24, 168, 336)],
     ).where("_home")
-    return (out
-            .withColumn("rsd_1", _ratio(F.col("_sd24"), F.col("symbol_sma1")))
-            .withColumn("rsd_7", _ratio(F.col("_sd168"), F.col("symbol_sma7")))
-            .withColumn("rsd_14", _ratio(F.col("_sd336"), F.col("symbol_sma14")))
-            .withColumn("sma1_dif", _ratio(F.col("symbol_sma1") - F.col("symbol_sma1_previous"),
-                                           F.col("symbol_sma1_previous")))
-            .withColumn("sma7_dif", _ratio(F.col("symbol_sma7") - F.col("symbol_sma7_previous"),
-                                           F.col("symbol_sma7_previous")))
-            .withColumn("sma14_dif", _ratio(count - F.col("symbol_sma14"), count))
-            .drop("_chunk", "_home", "_cs", "_cn", "_ss", "_sn", "_sd24", "_sd168", "_sd336"))
+    return with_ratios(out).select(*df.columns, *[c for c in _MEASURE_COLUMNS if c not in df.columns])
+
+
+def with_ratios(values: DataFrame) -> DataFrame:
+    """Add the ratios of the means and deviations (``_deviation24``, ``_deviation168``, ``_deviation336``)."""
+    count = _finite("count")
+
+    def change(new: str, old: str) -> Column:
+        return _ratio(F.col(new) - F.col(old), F.col(old))
+
+    return (values
+            .withColumn("rsd_1", _ratio(F.col("_deviation24"), F.col("symbol_sma1")))
+            .withColumn("rsd_7", _ratio(F.col("_deviation168"), F.col("symbol_sma7")))
+            .withColumn("rsd_14", _ratio(F.col("_deviation336"), F.col("symbol_sma14")))
+            .withColumn("sma1_dif", change("symbol_sma1", "symbol_sma1_previous"))
+            .withColumn("sma7_dif", change("symbol_sma7", "symbol_sma7_previous"))
+            .withColumn("sma14_dif", _ratio(count - F.col("symbol_sma14"), count)))
 
 
 def rolling_metrics(cleaned: DataFrame, end: int, lookback: int = LOOKBACK_SECONDS,
@@ -161,36 +206,43 @@ def rolling_metrics(cleaned: DataFrame, end: int, lookback: int = LOOKBACK_SECON
     start = end - lookback
     history = cleaned.where(F.col("timestamp").between(start, end))
     values = with_metric_values(history, ["symbol"], chunk_rows)
-    return _finish(values.where(F.col("timestamp") > end - emit_seconds))
+    return finish(values.where(F.col("timestamp") > end - emit_seconds))
 
 
 def backfill_metrics(cleaned: DataFrame, start: int, end: int, step: int = DAY_SECONDS,
                      lookback: int = LOOKBACK_SECONDS, emit_seconds: int = DAY_SECONDS,
-                     chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                     chunk_rows: int = CHUNK_ROWS, runs: tuple[int, int] | None = None) -> DataFrame:
     """Replay the metrics job once per ``step`` from ``start`` to ``end``, first write winning.
 
     Run k reads [start + k*step, min(start + k*step + lookback, end)] and emits
     the rows of its last ``emit_seconds``. The earliest run that emits a row
     owns it: k = max(0, ceil((t - start - lookback) / step)); a row is emitted
     at all iff start <= t <= end and t > min(start + lookback, end) - emit_seconds.
+    ``runs`` limits the result to the rows that runs from the first up to, but not
+    including, the second number own.
 
-    All runs execute as one job: each history row is copied to the runs that
-    read it (at most lookback / step + 1 of them), frames are partitioned by
-    (ticker, run), and each emitted row keeps the values of its owning run.
+    All runs execute in one window pass: the frames of a row begin no earlier
+    than the start of the run that owns it, so no row is copied for other runs.
     """
-    if end < start:
-        return _finish(with_metric_values(cleaned.where(F.lit(False)), ["symbol"], chunk_rows))
-    last_run = (end - start) // step
     t = F.col("timestamp")
-    first_reader = F.greatest(F.lit(0).cast("long"), F.ceil((t - start - lookback) / step).cast("long"))
-    last_reader = F.least(F.lit(last_run).cast("long"), F.floor((t - start) / step).cast("long"))
-    history = (cleaned.where(t.between(start, end))
-               .withColumn("_owner", first_reader)
-               .withColumn("_run", F.explode(F.sequence(first_reader, last_reader))))
-    values = with_metric_values(history, ["symbol", "_run"], chunk_rows)
-    emitted = values.where((F.col("_run") == F.col("_owner"))
-                           & (t > min(start + lookback, end) - emit_seconds))
-    return _finish(emitted)
+    history = cleaned.where(t.between(start, end))
+    if runs is not None:
+        history = history.where(t.between(start + runs[0] * step, start + (runs[1] - 1) * step + lookback))
+    # A step holds the rows from one run's start up to the next. The owning run of a row
+    # starts a whole number of steps earlier, one more in the first ``rest`` seconds of a step.
+    steps, rest = divmod(lookback, step)
+    number = F.floor((t - start) / step).cast("long")
+    early = F.pmod(t - start, F.lit(step)) <= rest
+
+    def before(agg: Column, parts: list[str]) -> Column:
+        ordered = Window.partitionBy(*parts).orderBy("_step")
+        return F.when(early, agg.over(ordered.rangeBetween(Window.unboundedPreceding, -steps - 1))) \
+            .otherwise(agg.over(ordered.rangeBetween(Window.unboundedPreceding, -steps)))
+
+    owner = F.greatest(F.lit(0).cast("long"), F.when(early, F.col("_step") - steps).otherwise(F.col("_step") - steps + 1))
+    values = with_metric_values(history.withColumn("_step", number), ["symbol"], chunk_rows,
+                                FrameStart(start + owner * step, before)).where(t > min(start + lookback, end) - emit_seconds)
+    return finish(values if runs is None else values.where((owner >= runs[0]) & (owner < runs[1])))
 
 
 def backfill_emitted(cleaned: DataFrame, start: int, end: int, step: int = DAY_SECONDS,
@@ -210,182 +262,9 @@ def replay_hourly_metrics(cleaned: DataFrame, lookback: int = LOOKBACK_SECONDS,
                           chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Every row's metrics as the run ending at its own timestamp computes them.
 
-    The frame of a row at t is the last n rows, in (timestamp, id) order, among
-    rows with timestamp >= t - lookback. Where the plain n-row frame reaches
-    past that bound, fewer than n rows lie inside it, so the true frame is every
-    row from t - lookback up to the current one: a range frame over the
-    timestamp minus the rows that share the current timestamp but follow it.
-    The stored ``date`` is the instant of ``timestamp``, so this order is the
-    job's (date, id) order.
+    The frames of a row at t begin no earlier than t - lookback.
     """
-    split = split_for_row_frames(cleaned, ["symbol"], "timestamp", MAX_FRAME - 1, chunk_rows)
-    keys = ["symbol", "_chunk"]
-    w = Window.partitionBy(*keys).orderBy("timestamp", "id")
-    by_time = Window.partitionBy(*keys).orderBy("timestamp").rangeBetween(-lookback, 0)
-    peers = Window.partitionBy(*keys, "timestamp")
-    peers_so_far = peers.orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-
-    count = F.nanvl(F.col("count"), F.lit(None).cast("double"))
-    sentiment = F.nanvl(F.col("sentiment"), F.lit(None).cast("double"))
-    t = F.col("timestamp")
-
-    def bounded(agg) -> Column:
-        later_peers = F.coalesce(agg.over(peers), F.lit(0)) - F.coalesce(agg.over(peers_so_far), F.lit(0))
-        return F.coalesce(agg.over(by_time), F.lit(0)) - later_peers
-
-    # Sums over the time-bounded frame (used only where the row frame is cut).
-    n_cnt = bounded(F.count(count))
-    s_cnt = bounded(F.sum(count))
-    q_cnt = bounded(F.sum(count * count))
-    n_sen = bounded(F.count(sentiment))
-    s_sen = bounded(F.sum(sentiment))
+    def before(agg: Column, parts: list[str]) -> Column:
+        return agg.over(Window.partitionBy(*parts).orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -lookback - 1))
 
-    base = split.select("*", n_cnt.alias("_bn"), s_cnt.alias("_bs"), q_cnt.alias("_bq"),
-                        n_sen.alias("_bns"), s_sen.alias("_bss"))
-
-    def frame(n: int) -> Window:
-        return w.rowsBetween(-(n - 1), 0)
-
-    def cut(n: int) -> Column:
-        return F.min(t).over(frame(n)) < t - lookback
-
-    bn, bs, bq = F.col("_bn"), F.col("_bs"), F.col("_bq")
-    b_mean = _ratio(bs, bn.cast("double"))
-    b_var = F.when(bn >= 2, F.greatest((bq - bs * bs / bn) / (bn - 1), F.lit(0.0)))
-    b_sd = F.coalesce(F.sqrt(b_var), F.lit(0.0))
-    b_sen = _ratio(F.col("_bss"), F.col("_bns").cast("double"))
-
-    def mean(n: int) -> Column:
-        return F.when(cut(n), b_mean).otherwise(F.avg(count).over(frame(n)))
-
-    def values(n: int) -> Column:
-        return F.when(cut(n), bn).otherwise(F.count(count).over(frame(n)))
-
-    def sd(n: int) -> Column:
-        return F.when(cut(n), b_sd).otherwise(F.coalesce(F.stddev_samp(count).over(frame(n)), F.lit(0.0)))
-
-    def sen(n: int) -> Column:
-        return F.when(cut(n), b_sen).otherwise(F.avg(sentiment).over(frame(n)))
-
-    sma1, sma7, sma14 = mean(24), mean(168), mean(336)
-    out = base.select(
-        "*",
-        sma1.alias("symbol_sma1"),
-        F.when(values(48) >= 24, mean(48)).alias("symbol_sma1_previous"),
-        sma7.alias("symbol_sma7"),
-        F.when(values(336) >= 168, mean(336)).alias("symbol_sma7_previous"),
-        sma14.alias("symbol_sma14"),
-        sen(24).alias("sentiment_sma1"), sen(168).alias("sentiment_sma7"),
-        _ratio(sd(24), sma1).alias("rsd_1"), _ratio(sd(168), sma7).alias("rsd_7"),
-        _ratio(sd(336), sma14).alias("rsd_14"),
-    ).where("_home")
-    out = (out
-           .withColumn("sma1_dif", _ratio(F.col("symbol_sma1") - F.col("symbol_sma1_previous"),
-                                          F.col("symbol_sma1_previous")))
-           .withColumn("sma7_dif", _ratio(F.col("symbol_sma7") - F.col("symbol_sma7_previous"),
-                                          F.col("symbol_sma7_previous")))
-           .withColumn("sma14_dif", _ratio(count - F.col("symbol_sma14"), count)))
-    return _finish(out)
-
-
-def _tail(arr: Column, n: int) -> Column:
-    """The last ``n`` elements of an array (all of it when shorter)."""
-    return F.slice(arr, F.greatest(F.size(arr) - n + 1, F.lit(1)), n)
-
-
-def _with_array_stats(df: DataFrame, source: str, n: int, field: str, prefix: str) -> DataFrame:
-    """Add ``{prefix}_n``, ``{prefix}_mean`` and ``{prefix}_sd`` over the last ``n``
-    entries of the struct array ``source`` (field ``field``), nulls skipped.
-
-    Built in stages of plain columns so no sub-expression is repeated.
-    """
-    values = F.filter(F.transform(_tail(F.col(source), n), lambda x: x[field]), lambda v: v.isNotNull())
-    df = df.withColumn(f"{prefix}_v", values)
-    df = df.withColumn(f"{prefix}_n", F.size(f"{prefix}_v"))
-    total = F.aggregate(f"{prefix}_v", F.lit(0.0), lambda acc, v: acc + v)
-    df = df.withColumn(f"{prefix}_mean", F.when(F.col(f"{prefix}_n") > 0, total / F.col(f"{prefix}_n")))
-    mean = F.col(f"{prefix}_mean")
-    squares = F.aggregate(f"{prefix}_v", F.lit(0.0), lambda acc, v: acc + (v - mean) * (v - mean))
-    df = df.withColumn(f"{prefix}_sd", F.when(F.col(f"{prefix}_n") >= 2,
-                                              F.sqrt(squares / (F.col(f"{prefix}_n") - 1)))
-                       .otherwise(F.lit(0.0)))
-    return df.drop(f"{prefix}_v")
-
-
-def metrics_as_arrived(rows: DataFrame, lookback: int = LOOKBACK_SECONDS,
-                       emit_seconds: int = DAY_SECONDS, reach: int = 1024,
-                       chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Metrics each row gets from the hourly job of the hour it arrived in.
-
-    ``rows`` are cleaned rows with ``arrived_hour`` (epoch seconds of the hour
-    the id first arrived in). The run for arrival hour h sees every row that had
-    arrived by the end of h; its ``as_of`` is their greatest timestamp, and it
-    scores the rows of hour h with timestamp > as_of - emit_seconds. A row that
-    arrives later than that is stored but never scored.
-
-    Each row carries its trailing ``reach`` rows (in (date, id) order) as an
-    array, keeps those that had arrived and lie inside the look-back, and takes
-    its frames from the tail. A row whose array could be missing rows it needs
-    (the array is full and still too short after filtering) is recomputed with a
-    four times longer reach, until none is left.
-    """
-    by_hour = rows.groupBy("arrived_hour").agg(F.max("timestamp").alias("_hour_max"))
-    as_of = by_hour.select(
-        "arrived_hour",
-        F.max("_hour_max").over(Window.orderBy("arrived_hour")
-                                .rowsBetween(Window.unboundedPreceding, 0)).alias("as_of"))
-    scored = rows.join(as_of, "arrived_hour")
-    done = None
-    pending_symbols = None
-    while True:
-        source = scored if pending_symbols is None else scored.join(pending_symbols, "symbol", "left_semi")
-        part = materialize(_scored_with_reach(source, reach, lookback, emit_seconds, chunk_rows), "scored")
-        result = part.where(~F.col("_unresolved")).drop("_unresolved")
-        done = result if done is None else done.unionByName(result)
-        if part.where(F.col("_unresolved")).isEmpty():
-            break
-        pending_symbols = part.where(F.col("_unresolved")).select("symbol").distinct()
-        reach *= 4
-    return _finish(done)
-
-
-def _scored_with_reach(rows: DataFrame, reach: int, lookback: int, emit_seconds: int,
-                       chunk_rows: int) -> DataFrame:
-    split = split_for_row_frames(rows, ["symbol"], "date", reach - 1, chunk_rows)
-    w = (Window.partitionBy("symbol", "_chunk").orderBy("date", "id").rowsBetween(-(reach - 1), 0))
-    count = F.nanvl(F.col("count"), F.lit(None).cast("double"))
-    sentiment = F.nanvl(F.col("sentiment"), F.lit(None).cast("double"))
-    trail = F.collect_list(F.struct(F.col("arrived_hour").alias("a"), F.col("timestamp").alias("t"),
-                                    count.alias("c"), sentiment.alias("s"))).over(w)
-    out = split.select("*", trail.alias("_trail")).where("_home")
-    out = out.where(F.col("timestamp") > F.col("as_of") - emit_seconds)
-    lower = F.col("as_of") - lookback
-    seen = F.filter("_trail", lambda x: (x["a"] <= F.col("arrived_hour")) & (x["t"] >= lower))
-    out = out.withColumn("_seen", seen)
-    full = F.size("_trail") >= reach
-    oldest_inside = F.col("_trail")[0]["t"] >= lower
-    out = out.withColumn("_unresolved", full & oldest_inside & (F.size("_seen") < MAX_FRAME))
-
-    for n, field, prefix in [(24, "c", "_c24"), (48, "c", "_c48"), (168, "c", "_c168"),
-                             (336, "c", "_c336"), (24, "s", "_s24"), (168, "s", "_s168")]:
-        out = _with_array_stats(out, "_seen", n, field, prefix)
-    c = F.col
-    out = out.select(
-        "*",
-        c("_c24_mean").alias("symbol_sma1"),
-        F.when(c("_c48_n") >= 24, c("_c48_mean")).alias("symbol_sma1_previous"),
-        c("_c168_mean").alias("symbol_sma7"),
-        F.when(c("_c336_n") >= 168, c("_c336_mean")).alias("symbol_sma7_previous"),
-        c("_c336_mean").alias("symbol_sma14"), c("_s24_mean").alias("sentiment_sma1"),
-        c("_s168_mean").alias("sentiment_sma7"),
-        _ratio(c("_c24_sd"), c("_c24_mean")).alias("rsd_1"),
-        _ratio(c("_c168_sd"), c("_c168_mean")).alias("rsd_7"),
-        _ratio(c("_c336_sd"), c("_c336_mean")).alias("rsd_14"))
-    out = (out
-           .withColumn("sma1_dif", _ratio(F.col("symbol_sma1") - F.col("symbol_sma1_previous"),
-                                          F.col("symbol_sma1_previous")))
-           .withColumn("sma7_dif", _ratio(F.col("symbol_sma7") - F.col("symbol_sma7_previous"),
-                                          F.col("symbol_sma7_previous")))
-           .withColumn("sma14_dif", _ratio(count - F.col("symbol_sma14"), count))
-           .drop("_trail", "_seen", "_chunk", "_home"))
-    return out
+    return finish(with_metric_values(cleaned, ["symbol"], chunk_rows, FrameStart(F.col("timestamp") - lookback, before)))

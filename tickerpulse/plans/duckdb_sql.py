@@ -667,3 +667,114 @@ SELECT * FROM (VALUES
   ('token_stats', (SELECT count(*) FROM cm_snap))
 ) AS t(table_name, "rows")
 """
+
+# The metrics stream, then the backfill's rows of ids that it never scored.
+METRICS_GAP_BACKFILL_SQL = f"""
+WITH streamed AS ({STREAM_METRICS_SQL}), backfilled AS ({BACKFILL_METRICS_SQL})
+SELECT * FROM streamed UNION ALL SELECT * FROM backfilled WHERE id NOT IN (SELECT id FROM streamed)
+"""
+
+# For each clock hour of arrival: the board and prices over what had arrived by its end.
+PRODUCTION_REPLAY_SQL = "WITH " + LISTING_ROWS_CTE + f""",
+streamed AS ({STREAM_METRICS_SQL}),
+landed AS (SELECT id, CAST(epoch(date_trunc('hour', min(scanned_at))) AS BIGINT) AS hour FROM tweetvolumeshours GROUP BY id),
+scored AS (SELECT s.*, l.hour AS added FROM streamed s JOIN landed l USING (id)),
+cycle_hours AS (SELECT unnest(generate_series((SELECT min(hour) FROM landed),
+  (SELECT CAST(epoch(date_trunc('hour', max(scanned_at))) AS BIGINT) FROM tweetvolumeshours), 3600)) AS hour),
+newest AS (SELECT c.hour, max(s."timestamp") AS t FROM cycle_hours c JOIN scored s ON s.added <= c.hour GROUP BY c.hour),
+ranked AS (
+  SELECT n.hour, s.*, row_number() OVER (PARTITION BY n.hour ORDER BY s.sma1_dif DESC, s.id) AS place
+  FROM newest n JOIN scored s ON s."timestamp" = n.t AND s.added <= n.hour
+  WHERE s.symbol <> 'NOT_A_SYMBOL' AND s."count" >= 100
+),
+fetches AS (
+  SELECT c.hour, max_by(p.fetch_id, (p.fetched_at, p.fetch_id)) AS fetch_id
+  FROM cycle_hours c JOIN pages_ok p ON epoch(p.fetched_at) < c.hour + 3600 GROUP BY c.hour
+),
+known AS (
+  SELECT f.hour, r.*, row_number() OVER (PARTITION BY f.hour, r.id ORDER BY r.page, r.position) AS copy
+  FROM fetches f JOIN price_rows r ON r.fetch_id = f.fetch_id AND epoch(r.fetched_at) < f.hour + 3600
+),
+priced AS (
+  SELECT hour, symbol, price, percent_change_24h,
+         row_number() OVER (PARTITION BY hour, symbol ORDER BY "timestamp" DESC, price DESC, percent_change_24h DESC) AS place
+  FROM known WHERE copy = 1
+)
+SELECT make_timestamp(r.hour * 1000000) AS "cycle", CAST(r.place AS INTEGER) AS "rank", r.id, r."timestamp", r.symbol, r."count", r.sma1_dif,
+       coalesce(p.price, 0) AS price, coalesce(p.percent_change_24h, 0) AS percent_change_24h
+FROM ranked r LEFT JOIN priced p ON p.hour = r.hour AND p.symbol = r.symbol AND p.place = 1
+WHERE r.place <= 10
+"""
+
+TRENDING_PRICE_OUTCOME_SQL = "WITH " + LISTING_HISTORY_CTE + f""",
+entries AS ({LEADERBOARD_HISTORY_SQL}),
+found AS (
+  SELECT board_timestamp, "rank", symbol, sma1_dif,
+    (SELECT max(h."timestamp") FROM history h WHERE h.symbol = b.symbol AND h.price > 0 AND h."timestamp" <= b.board_timestamp + 3600) AS entry_timestamp,
+    (SELECT min(h."timestamp") FROM history h WHERE h.symbol = b.symbol AND h.price > 0 AND h."timestamp" >= b.board_timestamp + 90000) AS exit_timestamp
+  FROM entries b
+),
+best AS (SELECT symbol, "timestamp", max(price) AS price FROM history WHERE price > 0 GROUP BY ALL)
+SELECT f.board_timestamp, f."rank", f.symbol, f.sma1_dif, f.entry_timestamp, e.price AS entry_price, f.exit_timestamp, x.price AS exit_price,
+       x.price / e.price - 1 AS change
+FROM found f LEFT JOIN best e ON e.symbol = f.symbol AND e."timestamp" = f.entry_timestamp
+             LEFT JOIN best x ON x.symbol = f.symbol AND x."timestamp" = f.exit_timestamp
+"""
+
+MENTION_BURSTS_SQL = f"""
+WITH volume AS ({HOURLY_SYMBOL_VOLUME_SQL}),
+based AS (
+  SELECT v.symbol, v."timestamp", v.mentions, avg(w.mentions) AS baseline
+  FROM volume v JOIN volume w ON w.symbol = v.symbol AND w."timestamp" >= v."timestamp" - 604800 AND w."timestamp" < v."timestamp"
+  GROUP BY ALL HAVING count(*) >= 24
+),
+hot AS (SELECT * FROM based WHERE mentions >= 100 AND mentions >= 3 * baseline),
+runs AS (SELECT *, "timestamp" - 3600 * row_number() OVER (PARTITION BY symbol ORDER BY "timestamp") AS run FROM hot)
+SELECT symbol, min("timestamp") AS start_timestamp, max("timestamp") AS end_timestamp, count(*) AS hours, sum(mentions) AS mentions,
+       max(mentions) AS peak_mentions, arg_max("timestamp", (mentions, -"timestamp")) AS peak_timestamp
+FROM runs GROUP BY symbol, run
+"""
+
+BOARD_CHURN_SQL = f"""
+WITH entries AS ({LEADERBOARD_HISTORY_SQL}), mentions AS ({CLEANED_MENTIONS_SQL}),
+listed AS (
+  SELECT t."timestamp" AS board_timestamp, list_distinct(list(b.symbol) FILTER (WHERE b.symbol IS NOT NULL)) AS now
+  FROM (SELECT DISTINCT "timestamp" FROM mentions) t LEFT JOIN entries b ON b.board_timestamp = t."timestamp" GROUP BY 1
+),
+pairs AS (SELECT board_timestamp, coalesce(now, []) AS now, coalesce(lag(now) OVER (ORDER BY board_timestamp), []) AS before FROM listed)
+SELECT board_timestamp, list_sort(list_filter(now, lambda x: NOT list_contains(before, x))) AS entered,
+       list_sort(list_filter(before, lambda x: NOT list_contains(now, x))) AS departed,
+       CAST(len(list_filter(now, lambda x: list_contains(before, x))) AS BIGINT) AS stayed
+FROM pairs
+"""
+
+HOT_TICKER_SHARE_SQL = f"""
+WITH volume AS ({HOURLY_SYMBOL_VOLUME_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY "timestamp" ORDER BY mentions DESC, symbol) AS place, sum(mentions) OVER (PARTITION BY "timestamp") AS total
+  FROM volume
+)
+SELECT "timestamp", symbol, mentions, total AS total_mentions, coalesce(mentions / nullif(total, 0), 0) AS share FROM ranked WHERE place = 1
+"""
+
+# Listings and the quotes requested next to them, by hour and the coin's name in lower case with hyphens.
+_COIN_CTE = LISTING_ROWS_CTE + "," + QUOTES_CTE.replace("FROM quote_batches", "FROM paired_quotes") + """,
+listed AS (
+  SELECT "timestamp" // 3600 * 3600 AS hour, replace(lower(slug), ' ', '-') AS coin, symbol, "timestamp", price FROM price_rows WHERE slug IS NOT NULL
+),
+quoted AS (SELECT last_updated_at AS hour, replace(lower(symbol), ' ', '-') AS coin, usd FROM pricedata)
+"""
+
+HOURLY_COIN_PRICES_SQL = "WITH " + _COIN_CTE + """,
+l AS (SELECT hour, coin, arg_max(price, ("timestamp", price)) AS listing_price FROM listed WHERE price > 0 GROUP BY ALL),
+q AS (SELECT hour, coin, max(usd) AS quote_price FROM quoted WHERE usd > 0 GROUP BY ALL)
+SELECT hour, coin, listing_price, quote_price, coalesce(listing_price, quote_price) AS price, quote_price / listing_price - 1 AS difference
+FROM l FULL JOIN q USING (hour, coin)
+"""
+
+QUOTE_LISTING_GAPS_SQL = "WITH " + _COIN_CTE + """
+SELECT DISTINCT 'no_quote' AS gap, hour, coin, symbol FROM listed WHERE (hour, coin) NOT IN (SELECT (hour, coin) FROM quoted)
+UNION ALL
+SELECT DISTINCT 'not_listed' AS gap, hour, coin, NULL AS symbol FROM quoted
+WHERE coin NOT IN (SELECT replace(lower(slug), ' ', '-') FROM flat_cols WHERE slug IS NOT NULL)
+"""

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerpulse.functions.timefmt import epoch_seconds, from_epoch_seconds, hour_of
+from tickerpulse.functions.timefmt import HOUR_SECONDS, epoch_seconds, from_epoch_seconds, hour_of
 from tickerpulse.operators import listings
 from tickerpulse.schemas import COIN_QUOTE, HOURLY_QUOTE_COLUMNS, LISTING_MEASURES
 from tickerpulse.session import new_folder
 from tickerpulse.sources.store import TableStore
-from tickerpulse.sources.tables import read_listing_pages, read_quote_batches
+from tickerpulse.sources.tables import read_listing_pages, read_paired_quotes, read_quote_batches
 
 PRICE_SCHEMA = T.StructType(
     [T.StructField("id", T.StringType()), T.StructField("source", T.StringType()),
@@ -196,9 +196,56 @@ def newest_quote_per_coin(hourly: DataFrame) -> DataFrame:
             .select(*HOURLY_QUOTE_COLUMNS))
 
 
+def first_hourly_quotes(batches: DataFrame) -> DataFrame:
+    """The hourly quotes of ``batches``, the first row per hour and coin id."""
+    w = Window.partitionBy("id").orderBy("requested_at", "batch_id")
+    rows = hourly_quote_rows(parse_quotes(batches))
+    return rows.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
+
+
 def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest hourly quote per coin id."""
-    rows = hourly_quote_rows(parse_quotes(read_quote_batches(spark, data_dir)))
-    w = Window.partitionBy("id").orderBy("requested_at", "batch_id")
-    hourly = rows.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1)
-    return newest_quote_per_coin(hourly)
+    return newest_quote_per_coin(first_hourly_quotes(read_quote_batches(spark, data_dir)))
+
+
+def coin_key(name: Column) -> Column:
+    """What a listing's slug and a quote's coin id have in common: lower case, hyphens for blanks."""
+    return F.replace(F.lower(name), F.lit(" "), F.lit("-"))
+
+
+def hourly_listings(pages: DataFrame) -> DataFrame:
+    """Price rows of listed coins with the ``hour`` of their time and their ``coin`` key; repeats kept."""
+    return (listings.with_price_keys(listings.flatten_listings(pages)).where("slug IS NOT NULL")
+            .select((F.floor(F.col("timestamp") / HOUR_SECONDS) * HOUR_SECONDS).alias("hour"), coin_key(F.col("slug")).alias("coin"),
+                    "symbol", "timestamp", "price"))
+
+
+def coin_prices(pages: DataFrame, batches: DataFrame) -> DataFrame:
+    """One row per hour and coin of listing ``pages`` and quote ``batches``; a listed price goes before a quoted one."""
+    listed = (hourly_listings(pages).where("price > 0").groupBy("hour", "coin")
+              .agg(F.max(F.struct("timestamp", "price"))["price"].alias("listing_price")))
+    quoted = (first_hourly_quotes(batches).where("usd > 0").groupBy(F.col("last_updated_at").alias("hour"), coin_key(F.col("symbol")).alias("coin"))
+              .agg(F.max("usd").alias("quote_price")))
+    return listed.join(quoted, ["hour", "coin"], "full").select(
+        "hour", "coin", "listing_price", "quote_price", F.coalesce("listing_price", "quote_price").alias("price"),
+        (F.col("quote_price") / F.col("listing_price") - 1).alias("difference"))
+
+
+def hourly_coin_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hourly price per coin from both price sources, with the difference between them."""
+    return coin_prices(read_listing_pages(spark, data_dir), read_paired_quotes(spark, data_dir))
+
+
+def price_gaps(pages: DataFrame, batches: DataFrame) -> DataFrame:
+    """Listed coins without a quote in their hour (``no_quote``) and quoted coins that are never listed (``not_listed``)."""
+    quotes = first_hourly_quotes(batches).select(F.col("last_updated_at").alias("hour"), coin_key(F.col("symbol")).alias("coin")).distinct()
+    unquoted = hourly_listings(pages).select("hour", "coin", "symbol").distinct().join(quotes, ["hour", "coin"], "left_anti")
+    ever_listed = listings.flatten_listings(pages).select(coin_key(F.col("slug")).alias("coin")).distinct()
+    unlisted = quotes.join(ever_listed, "coin", "left_anti")
+    return (unquoted.select(F.lit("no_quote").alias("gap"), "hour", "coin", "symbol")
+            .union(unlisted.select(F.lit("not_listed"), "hour", "coin", F.lit(None).cast("string"))))
+
+
+def quote_listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where listings and quotes miss each other."""
+    return price_gaps(read_listing_pages(spark, data_dir), read_paired_quotes(spark, data_dir))

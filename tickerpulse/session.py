@@ -9,6 +9,7 @@ unset, such as tests.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -64,6 +65,19 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ready_workers(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library from where this process has it,
+    and keep numpy to one thread in each task, as Spark runs a task on every core.
+
+    On a cluster the library is installed on the executors like any other package.
+    """
+    spark.sparkContext.environment.setdefault("OMP_NUM_THREADS", "1")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([root, *filter(None, paths)])
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared root for one run."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

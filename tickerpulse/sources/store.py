@@ -45,6 +45,14 @@ class TableStore:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return bool(path.getFileSystem(conf).exists(path))
 
+    def newest_version(self, name: str) -> int | None:
+        """The greatest number among tables named ``name/<number>``; None when there is none."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(path):
+            return None
+        return max((int(found.getPath().getName()) for found in files.listStatus(path)), default=None)
+
     def create_if_absent(self, name: str, schema: T.StructType) -> None:
         if not self.exists(name):
             self.spark.createDataFrame([], schema).write.mode("error").parquet(self.path(name))

@@ -39,3 +39,8 @@ def read_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_quote_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw quote responses; ``body`` is JSON text."""
     return spark.read.schema(schemas.QUOTE_BATCHES).parquet(table_path(data_dir, "quote_batches"))
+
+
+def read_paired_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw quote responses requested in the same clock hours as the listing pages."""
+    return spark.read.schema(schemas.QUOTE_BATCHES).parquet(table_path(data_dir, "paired_quotes"))
