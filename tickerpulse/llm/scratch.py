@@ -2,25 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-import tickerpulse
-from tickerpulse.session import new_folder
-
-
-def ready_workers(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the library from where this process has it,
-    and keep numpy to one thread in each task, as Spark runs a task on every core.
-
-    On a cluster the library is installed on the executors like any other package.
-    """
-    spark.sparkContext.environment.setdefault("OMP_NUM_THREADS", "1")
-    root = os.path.dirname(os.path.dirname(os.path.abspath(tickerpulse.__file__)))
-    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
-    if root not in paths:
-        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([root, *filter(None, paths)])
+from tickerpulse.session import new_folder, ready_workers
 
 
 class Scratch:
