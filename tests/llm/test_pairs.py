@@ -4,9 +4,10 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
 from tickerpulse.llm.components import components
-from tickerpulse.llm.embedding_pairs import embedding_links
+from tickerpulse.llm.embedding_pairs import embedding_links, tree_join
 from tickerpulse.llm.ngram_join import COUNTED, fragment_keys, ngram_components, ngram_sets, overlap_links, spanning_links
 from tickerpulse.llm.scratch import Scratch
 from tickerpulse.llm import text_arrays as ta
@@ -111,3 +112,25 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     pairs = [(ids[a], ids[b]) for a, b in np.argwhere(np.triu(unit @ unit.T >= 0.95, 1))] + [(306, 307)]
     label = groups(pairs, ids + [i for i, _ in odd])
     assert found == {i: (sum(i in p for p in pairs), low, low == i) for i, low in label.items()}
+
+
+@pytest.mark.parametrize("groups_of_vectors", [1, 40, 2500])
+def test_tree_join_finds_every_pair_on_either_side_of_the_threshold(groups_of_vectors):
+    draw = np.random.default_rng(3)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    # Made-up groups with cosines around 0.95, and pairs planted a hair above and below it.
+    x = unit(np.repeat(unit(draw.normal(size=(groups_of_vectors, 64))), 2500 // groups_of_vectors, 0) + draw.normal(size=(2500 // groups_of_vectors * groups_of_vectors, 64)) * 0.02)
+    aside = draw.normal(size=(100, 64))
+    aside = unit(aside - (aside * x[:100]).sum(1, keepdims=True) * x[:100])
+    cosine = 0.95 + np.where(np.arange(100) % 2, 1e-9, -1e-9)[:, None]
+    y = np.concatenate([x[:100] * cosine + aside * np.sqrt(1 - cosine ** 2), x[::3]])
+    for one, other in ((x, y), (x, x)):
+        found = np.zeros((len(one), len(other)), bool)
+        for rows, columns, near in tree_join(one, other, 0.95):
+            found[np.ix_(rows, columns)] |= near
+        sure = np.abs(one @ other.T - 0.95) > 1e-13
+        assert (found == (one @ other.T >= 0.95))[sure].all() and found.any()
+    assert found.all() == (groups_of_vectors == 1 and (x @ x.T >= 0.95).all())

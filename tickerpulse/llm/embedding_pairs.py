@@ -4,7 +4,7 @@ On unit vectors, cosine is a distance, so the triangle inequality holds. Vectors
 dealt to blocks within the cells of a few centres, the top of the tree. Each block
 gets nested levels of centres whose radii halve. A pair of blocks is joined by walking
 both trees at once: a pair of nodes too far apart for their covering radii is cut, the
-others are split into the nodes below, until single vectors remain for exact cosines.
+others are split into the nodes below, until the cosines of undivided nodes are compared.
 
 Only link counts and spanning links leave a task, never all pairs.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,13 @@ from tickerpulse.llm.components import components
 from tickerpulse.llm.scratch import Scratch
 
 #: Vectors of a block, on average at most.
-BLOCK = 2500
+BLOCK = 10_000
 #: Rows from which the centres of the cells are picked, and the most centres. They set which blocks meet, not what is found.
 CENTRE_SAMPLE, MOST_CENTRES = 2000, 64
-#: Radii of the levels below a cell; a chord of unit vectors is at most 2 long.
-RADII = (1.0, 0.5)
+#: Rows that are not divided further, the most centres of a node, and those tried before it is left whole.
+LEAF, CENTRES, TRIED = 256, 256, 8
+#: Products held at once, and how near the threshold one in single precision may be wrong.
+COMPARED, UNSURE = 1 << 23, 1e-5
 #: What rounding may add to a distance computed in single precision.
 SLACK = 1e-3
 
@@ -50,29 +53,52 @@ def chords(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * (x.astype(np.float32) @ y.astype(np.float32).T), 0))
 
 
-def cover_levels(x: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Nested levels of a cover tree over the rows of ``x``.
+@dataclass
+class Node:
+    """Rows within ``reach`` of a centre, and the nodes of half the radius that they fall into."""
 
-    Of each level: the rows that are centres, the node above each centre, each row's
-    node, and the covering radius of each node. Centres of a level stay centres below.
+    rows: np.ndarray
+    centre: np.ndarray
+    reach: float
+    parts: list[Node]
+
+
+def cover_tree(x: np.ndarray, rows: np.ndarray, radius: float = 1.0) -> Node:
+    """A cover tree over some rows of ``x``, unit vectors in single precision.
+
+    Each level takes centres until all rows of a node lie within its radius of one; the
+    next level has half the radius. Where a few centres cover too little, as among vectors
+    without any groups, the node stays whole: smaller ones could rule out no pair.
     """
-    apart, levels = chords(x, x), []
-    order, above = np.arange(len(x)), np.zeros(len(x), int)
-    for radius in RADII:
-        covered, centres = np.zeros(len(x), bool), []
-        for row in order:
-            if not covered[row]:
-                centres.append(row)
-                covered |= (apart[row] <= radius) & (above == above[row])
-        centres = np.array(centres)
-        own = apart[:, centres]
-        own[above[:, None] != above[centres]] = np.inf
-        node = own.argmin(1)
-        reach = np.zeros(len(centres), np.float32)
-        np.maximum.at(reach, node, own[np.arange(len(x)), node])
-        levels.append((centres, above[centres], node, reach))
-        order, above = np.concatenate([centres, np.setdiff1d(order, centres, assume_unique=True)]), node
-    return levels
+    away = chords(x[rows], x[rows[:1]])[:, 0]
+    node = Node(rows, x[rows[0]], float(away.max()), [])
+    if len(rows) > LEAF and radius > SLACK:
+        left, parts = rows, []
+        while len(left) and len(parts) < CENTRES:
+            near = chords(x[left], x[left[:1]])[:, 0] <= radius
+            parts.append(left[near])
+            left = left[~near]
+            if len(parts) == TRIED and 2 * TRIED * len(left) > (2 * TRIED - 1) * len(rows):
+                return node
+        if len(left):
+            parts.append(left)
+        node.parts = [cover_tree(x, part, radius / 2) for part in parts]
+    return node
+
+
+def near_nodes(a: Node, b: Node, most: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Walk two trees together: rows of the undivided nodes that may hold vectors at most ``most`` apart."""
+    pairs = [(a, b)]
+    while pairs:
+        a, b = pairs.pop()
+        if float(np.linalg.norm(a.centre - b.centre)) > a.reach + b.reach + most:
+            continue
+        if a.parts and (a.reach >= b.reach or not b.parts):
+            pairs += [(part, b) for part in a.parts]
+        elif b.parts:
+            pairs += [(a, part) for part in b.parts]
+        else:
+            yield a.rows, b.rows
 
 
 def tree_join(x: np.ndarray, y: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -81,20 +107,20 @@ def tree_join(x: np.ndarray, y: np.ndarray, cosine: float) -> Iterator[tuple[np.
     Yields rows of ``x``, rows of ``y`` and the matrix of which of them have at least
     that cosine, in double precision; pairs that are never yielded have less.
     """
-    most = math.sqrt(max(2 - 2 * cosine, 0)) + SLACK
-    left = cover_levels(x)
-    right = left if y is x else cover_levels(y)
-    alive = np.ones((1, 1), bool)
-    for (a, above_a, node_a, reach_a), (b, above_b, node_b, reach_b) in zip(left, right):
-        alive = alive[np.ix_(above_a, above_b)]
-        alive &= chords(x[a], y[b]) <= reach_a[:, None] + reach_b + most
-    rows_a, rows_b = np.argsort(node_a, kind="stable"), np.argsort(node_b, kind="stable")
-    of_a = np.searchsorted(node_a[rows_a], np.arange(len(a) + 1))
-    of_b = np.searchsorted(node_b[rows_b], np.arange(len(b) + 1))
-    for node in np.flatnonzero(alive.any(1)):
-        rows = rows_a[of_a[node]:of_a[node + 1]]
-        others = np.concatenate([rows_b[of_b[k]:of_b[k + 1]] for k in np.flatnonzero(alive[node])])
-        yield rows, others, x[rows] @ y[others].T >= cosine
+    short_x, short_y = x.astype(np.float32), y.astype(np.float32)
+    left = cover_tree(short_x, np.arange(len(x)))
+    right = left if y is x else cover_tree(short_y, np.arange(len(y)))
+    for all_rows, others in near_nodes(left, right, math.sqrt(max(2 - 2 * cosine, 0)) + SLACK):
+        for rows in np.array_split(all_rows, -(-len(all_rows) * len(others) // COMPARED)):
+            products = short_x[rows] @ short_y[others].T
+            near = products >= cosine - UNSURE
+            if near.any():
+                # Single precision decides all but the pairs next to the threshold.
+                one, other = np.nonzero(near & (products < cosine + UNSURE))
+                for part in range(0, len(one), LEAF ** 2):
+                    at = slice(part, part + LEAF ** 2)
+                    near[one[at], other[at]] = np.einsum("ij,ij->i", x[rows[one[at]]], y[others[other[at]]]) >= cosine
+                yield rows, others, near
 
 
 def _join_blocks(cosine: float):
@@ -110,7 +136,10 @@ def _join_blocks(cosine: float):
         x = unit[mine]
         for rows, columns, near in tree_join(x, x if same else unit[others], cosine) if len(mine) and len(others) else ():
             rows, columns = mine[rows], others[columns]
-            near &= rows[:, None] != columns
+            if same:
+                near &= rows[:, None] != columns
+            some = np.flatnonzero(near.any(1))
+            rows, near = rows[some], near[some]
             links[rows] += near @ copies[columns]
             if not same:
                 links[columns] += copies[rows] @ near
