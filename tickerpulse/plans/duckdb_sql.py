@@ -778,3 +778,54 @@ UNION ALL
 SELECT DISTINCT 'not_listed' AS gap, hour, coin, NULL AS symbol FROM quoted
 WHERE coin NOT IN (SELECT replace(lower(slug), ' ', '-') FROM flat_cols WHERE slug IS NOT NULL)
 """
+
+ATTENTION_VS_MARKET_CAP_SQL = "WITH " + LISTING_ROWS_CTE + f""",
+volume AS ({DAILY_SYMBOL_VOLUME_SQL}),
+coins AS (
+  SELECT date_trunc('day', make_timestamp("timestamp" * 1000000)) AS day, symbol, slug, arg_max(market_cap, ("timestamp", market_cap)) AS market_cap
+  FROM price_rows WHERE slug IS NOT NULL AND market_cap > 0 AND isfinite(market_cap) GROUP BY ALL
+),
+caps AS (SELECT day, symbol, sum(market_cap) AS market_cap FROM coins GROUP BY ALL),
+both_sides AS (SELECT c.day, c.symbol, coalesce(v.mentions, 0) AS mentions, c.market_cap FROM caps c LEFT JOIN volume v ON v.day = c.day AND v.symbol = c.symbol),
+shares AS (
+  SELECT *, coalesce(mentions / nullif(sum(mentions) OVER (PARTITION BY day), 0), 0) AS mention_share,
+         market_cap / sum(market_cap) OVER (PARTITION BY day) AS market_share
+  FROM both_sides
+)
+SELECT *, mention_share / market_share AS attention FROM shares
+"""
+
+DICTIONARY_REBUILD_SQL = "WITH " + CLEANED_MENTIONS_CTE + "," + LISTING_ROWS_CTE + """,
+stored AS (SELECT raw_symbol, symbol AS old_symbol, count(*) AS "rows", coalesce(sum("count"), 0) AS mentions FROM cleaned WHERE raw_symbol <> '' GROUP BY ALL),
+listed AS (SELECT DISTINCT symbol AS token FROM flat_cols WHERE symbol <> ''),
+renamed AS (
+  SELECT s.*, coalesce((SELECT arg_max(token, length(token)) FROM listed WHERE starts_with(s.raw_symbol, token)),
+                       CASE WHEN regexp_full_match(s.raw_symbol, '[A-Za-z]{1,4}') THEN s.raw_symbol ELSE 'NOT_A_SYMBOL' END) AS new_symbol
+  FROM stored s
+)
+SELECT raw_symbol, old_symbol, new_symbol, "rows", mentions FROM renamed WHERE old_symbol <> new_symbol
+"""
+
+# As the hourly replay, but over the last version of each id.
+METRICS_RESTATEMENT_SQL = "WITH restated AS (" + HOURLY_METRICS_REPLAY_SQL.replace(
+    """ORDER BY scanned_at NULLS FIRST,
+           "count" NULLS FIRST, sentiment NULLS FIRST, "timestamp" NULLS FIRST,
+           symbol NULLS FIRST, timezone NULLS FIRST""",
+    """ORDER BY scanned_at DESC NULLS LAST, "count" DESC NULLS LAST, sentiment DESC NULLS LAST,
+           symbol DESC NULLS LAST, "timestamp" DESC NULLS LAST, timezone DESC NULLS LAST""") + f"""), streamed AS ({STREAM_METRICS_SQL})
+SELECT r.*, s."count" AS published_count, s.sma1_dif AS published_sma1_dif FROM restated r LEFT JOIN streamed s ON s.id = r.id
+"""
+
+# Each row that lifts its ticker's hour to 100 or more, against the hours of the week before as known when it landed.
+MENTION_ALERTS_SQL = _with_cleaned("""
+, valid AS (SELECT id, symbol, "timestamp" AS t, coalesce("count", 0) AS c, scanned_at FROM cleaned WHERE symbol <> 'NOT_A_SYMBOL'),
+lifted AS (SELECT *, sum(c) OVER (PARTITION BY symbol, t ORDER BY scanned_at, id ROWS UNBOUNDED PRECEDING) AS total FROM valid),
+compared AS (
+  SELECT r.id, r.symbol, r.t, r.scanned_at, r.total, sum(u.c) / count(DISTINCT u.t) AS baseline
+  FROM lifted r JOIN valid u ON u.symbol = r.symbol AND u.t >= r.t - 604800 AND u.t < r.t
+    AND (u.scanned_at < r.scanned_at OR (u.scanned_at = r.scanned_at AND u.id <= r.id))
+  WHERE r.total >= 100 GROUP BY ALL HAVING count(DISTINCT u.t) >= 24
+),
+raised AS (SELECT *, row_number() OVER (PARTITION BY symbol, t ORDER BY scanned_at, id) AS place FROM compared WHERE total >= 3 * baseline)
+SELECT symbol, t AS "timestamp", scanned_at AS alerted_at, total AS mentions, baseline FROM raised WHERE place = 1
+""")
