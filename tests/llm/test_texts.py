@@ -88,6 +88,18 @@ def test_named_values_and_joined_keys_are_masked(spark):
     assert [s["text"] for s in alone.select(spans(F.col("text"), CANDIDATE)).first()[0]] == [key, "0f" * 10, "10.0.0.1", "abcdefgh12"]
 
 
+def test_prose_after_a_name_is_no_secret(spark):
+    # Made-up sentences with names of secrets, and made-up secrets in the same places.
+    prose = ["The key: the door was open", "Token: a small coin.", "Our login: Use the front desk", "One key: 12 doors", "The secret: NEVER give up!", "My account: it's long",
+             "Passport: bring yours", "Phone: ring twice"]
+    secrets = ["key: {}", "token: {}.", "login: '{}'", "secret={}", "account: {}, and", "password = {} "]
+    values = ["Tr0ub4dor&3", "9f86d081884c7d65", "s3cr+t/x=", "zX9-qq71", "hunter2"]
+    docs = spark.createDataFrame([(n, prose[n % 8]) for n in range(80)] + [(100 + n, secrets[n % 6].format(values[n % 5])) for n in range(60)], DOCS)
+    texts = {r[0]: r[1] for r in add_spans(docs, train_classifier(docs)).select("doc_id", masked(F.col("text"), F.col("spans"))).collect()}
+    assert {n: texts[n] for n in range(80)} == {n: prose[n % 8] for n in range(80)}
+    assert {n: texts[100 + n] for n in range(60)} == {n: secrets[n % 6].format("[SECRET]") for n in range(60)}
+
+
 def test_license_phrases_equal_a_plain_search(spark):
     draw = random.Random(4)
     parts = ["under", "the", "MIT", "license", "apache", "version", "2", "cc", "by", "nc", "cc BY-nc", "under the mit license", "Apache License, Version 2", "é"]

@@ -1,8 +1,8 @@
 """Personal data and secrets in whole texts.
 
 Emails, IP addresses, card numbers and phone numbers are found by their forms. Other
-words with digits, and whatever a name like "password" is given, are candidates: labelers that look at their form, at name lists and
-at the context vote on each. Expectation-maximisation estimates how reliable the
+words with digits, and whatever a name like "password" is given, are candidates:
+labelers that look at their form, at name lists and at the context vote on each. Expectation-maximisation estimates how reliable the
 labelers are from where they agree, and its beliefs train the classifier that decides.
 """
 
@@ -31,9 +31,11 @@ KNOWN_FORMS = f"^{_KNOWN}$"
 PRIVATE_NAMES = ["account", "api", "auth", "iban", "key", "login", "passport", "password", "passwd", "phone", "pwd", "secret", "ssn", "tel", "token"]
 PUBLIC_NAMES = ["chapter", "doi", "figure", "isbn", "issn", "issue", "model", "page", "part", "section", "version"]
 
+# After a colon and a blank, a mere word or small number is most likely prose, as in "the key: the door was open".
+_PROSE = r"(?<=:\s{1,3})(?:\p{L}[\p{Ll}'’-]*+|\p{Lu}++|[0-9]{1,3}+)(?![^\s\"'<>.,;:!?)\]}])"
 #: What follows a private name and = or :, up to a blank or quote.
 _NAMED = (r"(?<=[=:\s\"'>])(?<=[=:][\s\"'>]{0,3})(?<=(?<![A-Za-z])(?i:" + "|".join(PRIVATE_NAMES) + r")[\s\"']{0,3}[=:]{1,2}[\s\"'>]{0,3})"
-          r"[^\s\"'<>]*[^\s\"'<>.,;:)\]}]")
+          rf"(?!{_PROSE})" r"[^\s\"'<>]*[^\s\"'<>.,;:)\]}]")
 # Parts of a word joined by / + or . are one word, except that known forms and IP addresses stand alone.
 _ADDRESS = r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _PART = rf"(?!{_KNOWN}(?![A-Za-z0-9_-])|{_ADDRESS})"
@@ -163,7 +165,12 @@ def train_classifier(docs: DataFrame) -> dict[str, dict[str, float]]:
 
 
 def add_spans(docs: DataFrame, classifier: dict[str, dict[str, float]]) -> DataFrame:
-    """Add a column ``spans`` to documents: structs of kind, start and end; base kinds first, then ``secret``."""
+    """Add a column ``spans`` to documents: structs of kind, start and end; base kinds first, then ``secret``.
+
+    ``base_spans`` holds the base kinds alone. Columns of these names are replaced, others
+    stay. A null or empty text has no spans, repeated rows stay repeated, and an empty
+    table stays empty.
+    """
     def private(word):
         odds = F.lit(classifier["prior"][""])
         for name in FEATURES:
