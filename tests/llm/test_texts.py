@@ -15,6 +15,7 @@ from tickerpulse.llm import packing
 from tickerpulse.llm.chat_format import format_chats, loss_text, parse_chat
 from tickerpulse.llm.decontaminate import closest, find_leaks, without_leaks
 from tickerpulse.llm.license_scan import PHRASES, scan_licenses
+from tickerpulse.llm.license_texts import FULL_TEXTS
 from tickerpulse.llm.packing import pack_documents
 from tickerpulse.llm.personal_data import CANDIDATE, add_spans, find_personal_data, masked, spans, train_classifier
 from tickerpulse.llm.quality import isotonic, score_quality
@@ -119,6 +120,41 @@ def test_a_changed_license_wording_is_found(spark):
     assert scan_licenses(spark.createDataFrame([(1, text)], DOCS)).first()["labels"] == "mit"
 
 
+def test_related_licenses_get_their_own_label(spark):
+    notices = {
+        "This work is licensed under a Creative Commons Attribution License.": "cc-by",
+        "Licensed under the Creative Commons Attribution 4.0 International License": "cc-by",
+        "licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc-by-sa",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "a Creative Commons Attribution-Non-Commercial license": "cc-by-nc",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa",
+        "Creative Commons Attribution-NoDerivs 2.0 Generic": "cc-by-nd",
+        "modify it under the terms of the GNU General Public License as published by the Free Software Foundation": "gpl",
+        "modify it under the terms of the GNU Lesser General Public License version 2.1 as published by": "lgpl",
+        "modify it under the terms of the GNU Affero General Public License version 3 as published by": "agpl",
+        "creative attribution is common, and the public has a general license": "",
+        "Use it under the terms of the GNU General Public License. The pictures have a Creative Commons Attribution-ShareAlike license.": "cc-by-sa,gpl",
+    }
+    found = scan_licenses(spark.createDataFrame(list(enumerate(notices)), DOCS)).collect()
+    assert {r["doc_id"]: r["labels"] for r in found} == dict(enumerate(notices.values()))
+
+
+def test_whole_license_texts_and_long_phrases(spark):
+    draw = random.Random(2)
+    rows, want = [], {}
+    for n, (label, text) in enumerate(FULL_TEXTS):
+        words = text.split()
+        for place in draw.sample(range(len(words)), len(words) // 20):
+            words[place] = draw.choice(["", "other", "two words"])
+        rows.append((n, "filler " * 30_000 * (n == 0) + " ".join(words) + " and more"))
+        want[n] = label
+    found = {r["doc_id"]: r for r in scan_licenses(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {n: r["labels"] for n, r in found.items()} == want and all(0.6 < r["score"] < 1 for r in found.values())
+    phrase = " ".join(f"w{n}" for n in range(150))
+    exact = scan_licenses(spark.createDataFrame([(1, f"x {phrase} y {phrase}"), (2, phrase.replace("w149", "w"))], DOCS), phrases=[("long", phrase)], wordings=[])
+    assert {tuple(r[:7]) for r in exact.collect()} == {(1, 302, 2, 1, 152, "long", "long"), (2, 150, 0, None, None, "", "")}
+
+
 def edit_distance(pattern, text):
     last = [0] * (len(text) + 1)
     for x in pattern:
