@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tickerpulse.llm import packing
+from tickerpulse.llm import decontaminate, packing
 from tickerpulse.llm.chat_format import format_chats, loss_text, parse_chat
 from tickerpulse.llm.decontaminate import closest, find_leaks, without_leaks
 from tickerpulse.llm.license_scan import PHRASES, scan_licenses
@@ -20,7 +20,7 @@ from tickerpulse.llm.packing import pack_documents
 from tickerpulse.llm.personal_data import CANDIDATE, add_spans, find_personal_data, masked, spans, train_classifier
 from tickerpulse.llm.quality import isotonic, score_quality
 from tickerpulse.llm.section_tokens import section_tokens
-from tickerpulse.llm.shards import assign_shards, regular_tree
+from tickerpulse.llm.shards import assign_shards, place, regular_tree, with_new_shard
 from tickerpulse.llm.tokens import WordEncoder, encode_column, tokenizer_file
 
 DOCS = "doc_id long, text string"
@@ -193,6 +193,16 @@ def test_leaks_equal_a_search_by_edit_distance(spark):
     assert {r[0] for r in without_leaks(docs, items).collect()} == {r[0] for r in docs.collect()} - {w[0] for w in want}
 
 
+def test_a_benchmark_of_several_passes(spark, monkeypatch):
+    items = [(n, " ".join(f"w{n}x{k}" for k in range(12))) for n in range(40)]
+    docs = spark.createDataFrame([(n, f"before {text} after") for n, text in items[::2]] + [(100, "clean"), (101, None)], DOCS)
+    monkeypatch.setattr(decontaminate, "ITEM_BYTES", 900)
+    items = spark.createDataFrame(items, "item_id long, text string")
+    assert sum(more for _, more in decontaminate.item_passes(items)) > 1
+    assert {tuple(r[:3]) for r in find_leaks(docs, items).collect()} == {(n, n, 0) for n in range(0, 40, 2)}
+    assert {r["doc_id"] for r in without_leaks(docs, items).collect()} == {100, 101}
+
+
 def test_leaks_in_scripts_without_blanks(spark):
     items = [(1, "水の流れは絶えずして、しかももとの水にあらず"), (2, "ภาษาไทยเขียนติดกันโดยไม่เว้นวรรค"), (3, "天地玄黄宇宙洪荒日月盈昃辰宿列张")]
     docs = [(n, f"前後の文章が続く{text}そして終わる") for n, text in items] + [(4, "前abc天地玄黄宇宙洪荒月日盈昃辰宿列张def"), (5, "天地とは関係のない文章である")]
@@ -273,7 +283,7 @@ def test_shards_move_rows_only_into_the_new_one(spark):
     rows = [(n, "é" * (n % 7)) for n in range(3000)] + [(None, None), (5, "again")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], DOCS + ", shard int")
     for shards in (1, 5, 16, 17):
-        found = assign_shards(docs, regular_tree(shards), regular_tree(shards + 1)).collect()
+        found = assign_shards(docs, regular_tree(shards), with_new_shard(regular_tree(shards))).collect()
         assert len(found) == len(rows) and all(r["grown_shard"] in (r["shard"], shards) for r in found)
         slots = defaultdict(list)
         for r in found:
@@ -282,6 +292,21 @@ def test_shards_move_rows_only_into_the_new_one(spark):
         assert all(sorted(s) == list(range(len(s))) and len(s) > 0.7 * len(rows) / shards for s in slots.values()) and len(slots) == shards
 
 
+def test_rows_move_only_where_weights_change(spark):
+    before = {0: {0: {0: 1.0, 1: 2.0}, 1: {2: 1.0}}, 1: {2: {3: 3.0, 4: 1.0}, 3: {5: 2.0, 6: 0.0}}}
+    after = {0: before[0], 1: {2: before[1][2], 3: {5: 2.0, 6: 4.0}}}  # shard 6 opens
+    key = F.col("id")
+    moved = spark.range(40_000).select(place(key, before).alias("old"), place(key, after).alias("new")).collect()
+    shares = Counter(old["shard"] for old, _ in moved)
+    assert all(abs(shares[shard] / 4000 - weight) < 0.2 for shard, weight in {0: 1, 1: 2, 2: 1, 3: 3, 4: 1, 5: 2}.items()) and 6 not in shares
+    # Region 1 grows, and in it rack 3: no row enters or changes its place in region 0, nor in rack 2 if it was in region 1.
+    assert all(new == old or new["region"] == 1 for old, new in moved)
+    assert all(new == old or new["rack"] == 3 for old, new in moved if old["region"] == 1)
+    assert abs(sum(new["shard"] == 6 for _, new in moved) / 40_000 - 4 / 14) < 0.02
+    # Each level draws for itself, by the least of exponential numbers.
+    assert all(old["rack"] in before[old["region"]] and old["shard"] in before[old["region"]][old["rack"]] for old, _ in moved)
+
+
 def test_quality_of_held_out_documents(spark):
     draw = random.Random(6)
     good = [(n, " ".join(draw.choices([f"w{k}" for k in range(200)], k=60)) + ".") for n in range(0, 900, 2)]

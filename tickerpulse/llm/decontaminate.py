@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpulse.llm import text_arrays as ta
-from tickerpulse.llm.scratch import ready_workers
+from tickerpulse.llm.scratch import Scratch
 
 #: Bytes of item texts that go to every task at once; a larger benchmark takes several passes.
 ITEM_BYTES = 8_000_000
@@ -127,12 +127,13 @@ def _leaks(items: list[tuple[int, str]], share: float, clean: bool = False):
     return run
 
 
-def item_passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """All different items of a benchmark, in groups small enough to send to every task."""
+def item_passes(benchmark: DataFrame) -> Iterator[tuple[list[tuple[int, str]], bool]]:
+    """All different items of a benchmark, in groups small enough to send to every task, and whether more follow."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL").distinct()
     passes = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES + 1
     for number in range(passes):
-        yield [tuple(row) for row in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()]
+        group = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
+        yield [tuple(row) for row in group.collect()], number + 1 < passes
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2) -> DataFrame:
@@ -145,18 +146,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2) -> Dat
     ``item_id``, ``edits`` (words inserted, deleted or changed), ``item_words`` and
     ``end_word`` (words of the document up to the end of the best place, the first of equals).
 
+    A large benchmark takes several passes over the documents. The results of each are
+    written before the items of the next are read, so memory holds those of one pass.
     Null, empty and wordless texts and items match nothing. Repeated document rows give
     repeated results, repeated items count once. Empty tables give an empty result.
     """
-    ready_workers(docs.sparkSession)
+    scratch = Scratch(docs.sparkSession, "leaks")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = [texts.mapInArrow(_leaks(items, share), "doc_id long, item_id long, edits long, item_words long, end_word long") for items in item_passes(benchmark)]
+    found = []
+    for items, more in item_passes(benchmark):
+        leaks = texts.mapInArrow(_leaks(items, share), "doc_id long, item_id long, edits long, item_words long, end_word long")
+        found.append(scratch.keep(leaks) if more else leaks)
     return reduce(DataFrame.union, found)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, share: float = 0.2) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds no item."""
-    ready_workers(docs.sparkSession)
-    for items in item_passes(benchmark):
-        docs = docs.mapInArrow(_leaks(items, share, clean=True), docs.schema)
+    """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds no item.
+
+    Rows with null or empty texts stay, and so do repeated rows. Each pass over a large
+    benchmark reads what the one before it kept.
+    """
+    scratch = Scratch(docs.sparkSession, "clean")
+    for items, more in item_passes(benchmark):
+        clean = docs.mapInArrow(_leaks(items, share, clean=True), docs.schema)
+        if more:
+            clean = scratch.keep(clean)
+            scratch.drop(docs)
+        docs = clean
     return docs

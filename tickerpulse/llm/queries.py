@@ -14,7 +14,7 @@ from tickerpulse.llm.packing import pack_documents
 from tickerpulse.llm.personal_data import find_personal_data, span_digests
 from tickerpulse.llm.quality import score_quality
 from tickerpulse.llm.section_tokens import section_tokens
-from tickerpulse.llm.shards import assign_shards, regular_tree
+from tickerpulse.llm.shards import assign_shards, regular_tree, with_new_shard
 from tickerpulse.llm.tokens import tokenizer_file
 
 
@@ -65,7 +65,8 @@ def whole_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A shard out of 16 for each document by its id, and its shard out of 17."""
-    placed = assign_shards(_table(spark, folder, "documents"), regular_tree(16), grown=regular_tree(17))
+    tree = regular_tree(16)
+    placed = assign_shards(_table(spark, folder, "documents"), tree, grown=with_new_shard(tree))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 

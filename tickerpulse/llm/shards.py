@@ -22,24 +22,52 @@ def regular_tree(shards: int, per_rack: int = 2, racks: int = 2) -> dict:
     return tree
 
 
+def with_new_shard(tree: dict, weight: float = 1.0) -> dict:
+    """``tree`` and one more shard, in a rack and region of its own, so that no other weight changes."""
+    racks = {rack for inside in tree.values() for rack in inside}
+    shards = {shard for inside in tree.values() for rack in inside.values() for shard in rack}
+    return tree | {max(tree) + 1: {max(racks) + 1: {max(shards) + 1: weight}}}
+
+
+def _weight(node) -> float:
+    return sum(map(_weight, node.values())) if isinstance(node, dict) else node
+
+
 def place(key: Column, tree: dict) -> Column:
     """The region, rack and shard of a key.
 
-    A shard draws an exponential number from the hash of the key and itself, divided by
-    its weight. A rack's or region's draw is the least below it, which is an exponential
-    draw with the sum of the weights. Each level descends to the least draw. A changed
-    weight changes the draws of that shard and of what contains it alone, so rows move
-    only into or out of that subtree.
+    Each region draws an exponential number from the hash of the key and itself, divided
+    by the weight of all its shards, and the least wins. Then the racks of that region
+    draw, then the shards of that rack. A changed weight changes only the draws of what
+    contains it: rows move into or out of those subtrees, or within them.
     """
-    def least(options):
-        return options[0] if len(options) == 1 else F.least(*options)
+    levels = ("region", "rack", "shard")
+
+    def descend(node: dict, path: tuple) -> Column:
+        level = levels[len(path)]
+        options = {name: weight for name, inside in node.items() if (weight := _weight(inside)) > 0}
+
+        def draw(name, weight):
+            uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(level), F.lit(name)), 11) + 1) * math.ldexp(1, -53)
+            return F.struct((-F.log(uniform) / weight).alias("draw"), F.lit(name).alias("name"))
+
+        def below(name):
+            return descend(node[name], (*path, name)) if level != "shard" else F.struct(*[F.lit(n).alias(of) for n, of in zip((*path, name), levels)])
+
+        first, *others = options
+        if not others:
+            return below(first)
+        # The winner is looked up by its name, in an expression that is computed once for each row.
+        won = F.array(F.least(*[draw(name, weight) for name, weight in options.items()])["name"])
 
-    def draw(region, rack, shard, weight):
-        uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + 1) * math.ldexp(1, -53)
-        return F.struct((-F.log(uniform) / weight).alias("draw"), F.lit(region).alias("region"), F.lit(rack).alias("rack"), F.lit(shard).alias("shard"))
+        def chosen(name):
+            found = below(first)
+            for other in others:
+                found = F.when(name == other, below(other)).otherwise(found)
+            return found
+        return F.transform(won, chosen)[0]
 
-    return least([least([least([draw(region, rack, shard, weight) for shard, weight in inside.items() if weight > 0])
-                         for rack, inside in racks.items()]) for region, racks in tree.items()])
+    return descend(tree, ())
 
 
 def assign_shards(docs: DataFrame, tree: dict, grown: dict | None = None) -> DataFrame:
