@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickerpulse.functions.symbols import SENTINEL
 from tickerpulse.plans import mentions, reports
@@ -94,18 +95,25 @@ def test_capped_runs_drain_the_table_in_arrival_order(spark, folder):
     assert _rows(store.read(mentions.CLEANED_TABLE, CLEANED_MENTIONS), "id", "count") == FIRST_COUNTS
 
 
-def test_failed_analytics_write_leaves_progress_unchanged(spark, folder, monkeypatch):
+@pytest.mark.parametrize("failing_table", [mentions.CLEANED_TABLE, mentions.PROGRESS_TABLE])
+def test_failed_write_leaves_progress_unchanged_and_is_redone(spark, folder, monkeypatch, failing_table):
     store = TableStore(spark, new_folder(spark, "test-failure"))
     raw, lookup = read_raw_mentions(spark, folder), token_lookup(spark, folder)
+    append = TableStore.append_new
 
-    def failing(self, name, *args):
-        raise OSError(name)
+    def failing(self, name, *args, **kw):
+        if name == failing_table:
+            raise OSError(name)
+        append(self, name, *args, **kw)
 
+    early = raw.where(F.col("id") < "c")
+    assert mentions.ingest_run(store, early, lookup) == 2
     with monkeypatch.context() as patched:
-        patched.setattr(TableStore, "append_if_absent", failing)
-        with pytest.raises(OSError, match=mentions.CLEANED_TABLE):
-            mentions.ingest_run(store, raw, lookup)
-    assert not store.exists(mentions.PROGRESS_TABLE)
-    assert mentions.ingest_run(store, raw, lookup) == 8
+        patched.setattr(TableStore, "append_new", failing)
+        with pytest.raises(OSError, match=failing_table):
+            mentions.ingest_run(store, raw.where(F.col("id") < "f"), lookup)
+    assert store.read(mentions.PROGRESS_TABLE, CLEANED_MENTIONS).count() == 2
+    assert mentions.ingest_run(store, raw, lookup) == 6
+    assert mentions.ingest_run(store, raw, lookup) == 0
     for table in (mentions.CLEANED_TABLE, mentions.PROGRESS_TABLE):
         assert _rows(store.read(table, CLEANED_MENTIONS), "id", "count") == FIRST_COUNTS

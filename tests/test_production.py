@@ -42,7 +42,7 @@ def test_production_resumes_after_a_stop_and_a_second_run_adds_nothing(spark, da
     data_dir = f"{data_root}/sf0.001"
     store = TableStore(spark, new_folder(spark, "test-production"))
     inputs = read_raw_mentions(spark, data_dir), read_listing_pages(spark, data_dir), token_lookup(spark, data_dir)
-    _stop_at(monkeypatch, "append_if_absent", 7)  # in the second step, after its metrics
+    _stop_at(monkeypatch, "append_new", 6)  # in the second step, after its metrics
     with pytest.raises(Stopped):
         production.run_cycles(store, *inputs, cycles_per_step=400)
     production.run_cycles(store, *inputs, cycles_per_step=500)

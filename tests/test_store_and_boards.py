@@ -36,6 +36,15 @@ def test_bulk_append_binds_by_name_and_skips_empty(spark):
     assert store.read("t", df.schema).collect()[0]["k"] == "x"
 
 
+def test_a_failed_overwrite_leaves_the_table_whole(spark):
+    store = _store(spark)
+    old = store.overwrite("t", spark.range(3))
+    with pytest.raises(Exception, match="made up"):
+        store.overwrite("t", old.select(F.expr("IF(id = 2, raise_error('made up'), id)").cast("long").alias("id")))
+    assert old.count() == 3
+    assert {r["id"] for r in store.overwrite("t", old.selectExpr("id + 1 AS id")).collect()} == {1, 2, 3}
+
+
 def _metrics(spark, rows):
     data = []
     for i, (symbol, ts, count, dif, rsd7) in enumerate(rows):

@@ -35,22 +35,36 @@ SPLIT_AT = dt.datetime(2024, 3, 20, 0, 0, 0)
 RAW_COLUMNS = CLEANED_COLUMNS + ["scanned_at"]
 
 
+def stopped_between_copies(store: TableStore) -> bool:
+    """Whether a run stored rows in the analytics copy that the progress copy lacks.
+
+    The progress copy is written last and never holds other ids, so row counts tell;
+    these come from the files' footers.
+    """
+    return store.read(CLEANED_TABLE, CLEANED_MENTIONS).count() != store.read(PROGRESS_TABLE, CLEANED_MENTIONS).count()
+
+
+def new_mentions(store: TableStore, raw: DataFrame) -> DataFrame:
+    """Raw rows whose id the progress copy does not hold."""
+    return normalize_raw(raw).join(store.read(PROGRESS_TABLE, CLEANED_MENTIONS).select("id"), "id", "left_anti")
+
+
 def replicate_batch(store: TableStore, batch: DataFrame) -> int:
-    """Write one cleaned batch to the analytics copy, then to the progress copy.
+    """Write one cleaned batch to the analytics copy, then to the progress copy; returns its ids.
 
-    The batch is materialized once. Both writes are insert-if-absent by id, so
-    a rerun after a failed analytics write redoes the same batch without loss or
-    duplicates; the progress copy, written last, is unchanged by such a failure.
+    ``batch`` has one row per id, and none that the progress copy holds. It is computed
+    once and appended to both. The progress copy, written last, is unchanged when the
+    analytics write fails, so a rerun finds the same batch again; only then are the ids
+    of the analytics copy read, to leave out what it already has.
     """
-    staged = store.stage(batch.select(*CLEANED_COLUMNS))
-    if staged is None:
-        store.create_if_absent(CLEANED_TABLE, CLEANED_MENTIONS)
-        store.create_if_absent(PROGRESS_TABLE, CLEANED_MENTIONS)
-        return 0
-    order = [F.col("id")]
-    written = store.append_if_absent(CLEANED_TABLE, staged, ["id"], order, CLEANED_MENTIONS)
-    store.append_if_absent(PROGRESS_TABLE, staged, ["id"], order, CLEANED_MENTIONS)
-    return written
+    with store.staged(batch.select(*CLEANED_COLUMNS)) as (staged, rows):
+        if not rows:
+            store.create_if_absent(CLEANED_TABLE, CLEANED_MENTIONS)
+            store.create_if_absent(PROGRESS_TABLE, CLEANED_MENTIONS)
+            return 0
+        store.append_new(CLEANED_TABLE, staged, ["id"], CLEANED_MENTIONS, redo=stopped_between_copies(store))
+        store.append_new(PROGRESS_TABLE, staged, ["id"], CLEANED_MENTIONS, redo=False)
+    return rows
 
 
 def ingest_run(store: TableStore, raw: DataFrame, lookup: TokenLookup, cap: int | None = None) -> int:
@@ -59,12 +73,10 @@ def ingest_run(store: TableStore, raw: DataFrame, lookup: TokenLookup, cap: int
     With ``cap``, the run takes only the first ``cap`` new raw rows in arrival
     order (ties by id). Returns the number of ids stored.
     """
-    stored = store.read(PROGRESS_TABLE, CLEANED_MENTIONS).select("id")
-    new_raw = normalize_raw(raw).join(stored, "id", "left_anti")
+    new_raw = new_mentions(store, raw)
     if cap is not None:
         new_raw = new_raw.orderBy(*arrival_order(), F.col("id")).limit(cap)
-    batch = clean_symbols(first_arrival(new_raw), lookup).select(*CLEANED_COLUMNS)
-    return replicate_batch(store, batch)
+    return replicate_batch(store, clean_symbols(first_arrival(new_raw), lookup))
 
 
 def ingest_until_drained(store: TableStore, raw: DataFrame, lookup: TokenLookup,
@@ -163,8 +175,7 @@ def append_if_absent(spark: SparkSession, data_dir: str, cut: dt.datetime = SPLI
 def replicate_append(spark: SparkSession, data_dir: str, cut: dt.datetime = SPLIT_AT) -> DataFrame:
     """One cleaned batch written to the analytics copy, then the progress copy; returns the latter."""
     store, later, lookup = _split_store(spark, data_dir, cut, copies=2)
-    batch = clean_symbols(first_arrival(normalize_raw(later)), lookup).select(*CLEANED_COLUMNS)
-    replicate_batch(store, batch)
+    replicate_batch(store, clean_symbols(first_arrival(new_mentions(store, later)), lookup))
     return store.read(PROGRESS_TABLE, CLEANED_MENTIONS)
 
 

@@ -5,17 +5,19 @@
 * ``append``            bulk append, columns bound by name, no conflict handling
 * ``append_if_absent``  insert rows whose key is not stored yet; the first row
   per key wins, within the batch too, and replaying a batch adds nothing
+* ``append_new``        append rows that a job has already found to be new
 
 Plain Parquet has no primary key and no MERGE, so ``append_if_absent`` is an
 anti-join against the stored keys followed by an append. The batch is written
-to a staging folder first: its plan reads the target, and the append must not
-race with its own output. This is safe for one writer per table, which is how
-the hourly jobs run.
+to a staging folder first, so that an empty one writes nothing. All this is safe
+for one writer per table, which is how the hourly jobs run.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,20 +60,37 @@ class TableStore:
             self.spark.createDataFrame([], schema).write.mode("error").parquet(self.path(name))
 
     def overwrite(self, name: str, df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-        """Replace the table with ``df`` (typed by ``schema`` when given); returns it read back."""
+        """Replace the table with ``df`` (typed by ``schema`` when given); returns it read back.
+
+        A table that exists stays readable while ``df`` is computed, and whole if that
+        fails; ``df`` may read it. Only copying the finished rows takes its place.
+        """
         out = _typed(df, schema) if schema is not None else df
-        out.write.mode("overwrite").parquet(self.path(name))
+        if self.exists(name):
+            with self.staged(out) as (rows, _):
+                rows.write.mode("overwrite").parquet(self.path(name))
+        else:
+            out.write.parquet(self.path(name))
         return self.read(name, schema or out.schema)
 
     def append(self, name: str, df: DataFrame, columns: list[str]) -> int:
         """Bulk-append the named columns; an empty batch writes nothing. Returns rows written."""
-        batch = self._stage(df.select(*columns))
-        if batch is None:
-            return 0
-        staged, rows = batch
-        staged.write.mode("append").parquet(self.path(name))
+        with self.staged(df.select(*columns)) as (batch, rows):
+            if rows:
+                batch.write.mode("append").parquet(self.path(name))
         return rows
 
+    def append_new(self, name: str, rows: DataFrame, key: list[str], schema: T.StructType, redo: bool) -> None:
+        """Append rows with new keys, one for each.
+
+        With ``redo``, a run that stopped may have stored some of them; these are left out.
+        Otherwise the stored keys are not read.
+        """
+        if redo:
+            # The files to read are listed here, before the append adds its own.
+            rows = rows.join(self.read(name, schema).select(*key), key, "left_anti")
+        _typed(rows, schema).write.mode("append").parquet(self.path(name))
+
     def append_if_absent(self, name: str, batch: DataFrame, key: list[str],
                          order: list[Column], schema: T.StructType) -> int:
         """Append the rows of ``batch`` whose key is new; returns rows written.
@@ -84,28 +103,32 @@ class TableStore:
                  .where(F.col("_batch_rank") == 1).drop("_batch_rank"))
         stored = self.read(name, schema).select(*key)
         new_rows = first.join(stored, key, "left_anti").select(*[f.name for f in schema.fields])
-        staged = self._stage(_typed(new_rows, schema))
-        if staged is None:
-            self.create_if_absent(name, schema)
-            return 0
-        df, rows = staged
-        df.write.mode("append").parquet(self.path(name))
+        with self.staged(_typed(new_rows, schema)) as (added, rows):
+            if rows:
+                added.write.mode("append").parquet(self.path(name))
+            else:
+                self.create_if_absent(name, schema)
         return rows
 
     def stage(self, df: DataFrame) -> DataFrame | None:
-        """Materialize ``df`` once (cutting its lineage); None when it is empty."""
-        staged = self._stage(df)
-        return None if staged is None else staged[0]
-
-    def _stage(self, df: DataFrame) -> tuple[DataFrame, int] | None:
-        """Write ``df`` once to a fresh staging folder; None when it is empty."""
+        """Materialize ``df`` once (cutting its lineage), for as long as the store lasts; None when it is empty."""
+        staged = self._write_staged(df)[1]
+        return None if staged.isEmpty() else staged
+
+    @contextmanager
+    def staged(self, df: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+        """``df`` written once, and its number of rows, for the steps of one write; removed after them."""
+        path, rows = self._write_staged(df)
+        try:
+            yield rows, rows.count()
+        finally:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def _write_staged(self, df: DataFrame) -> tuple[str, DataFrame]:
         path = f"{self.root}/_staging/{uuid.uuid4().hex}"
         df.write.mode("error").parquet(path)
-        staged = self.spark.read.schema(df.schema).parquet(path)
-        rows = staged.count()
-        if rows == 0:
-            return None
-        return staged, rows
+        return path, self.spark.read.schema(df.schema).parquet(path)
 
 
 def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
