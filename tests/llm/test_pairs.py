@@ -53,6 +53,23 @@ def test_components_of_a_path_a_star_and_a_lone_pair(spark):
     assert {tuple(r) for r in found.collect()} == {(n, 0) for n in range(41)} | {(n, 100) for n in range(100, 130)} | {(200, 200), (201, 200)}
 
 
+def test_a_component_with_most_ids_is_split_over_tasks(spark):
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}
+    before = {name: spark.conf.get(name, None) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        star = spark.range(1, 400_001, numPartitions=8).selectExpr("0L AS a", "id AS b")
+        pairs = spark.range(100_000, 100_400, 2).selectExpr("id AS a", "id + 1 AS b")
+        found = components(star.union(pairs), Scratch(spark, "test"))
+        assert sum(row["component"] == 0 for row in found.collect()) == 400_001
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def test_similar_sets_share_a_fragment():
     rows = near_copies(5, texts=60)
     data, offsets = ta.text_bytes(pa.array([text for _, text in rows]))

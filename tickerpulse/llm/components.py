@@ -15,7 +15,8 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     Each round moves every id to the neighbour that comes first in a random order
     (the order of id hashes), which shrinks the graph several times; the number of
     rounds grows with the logarithm of its size. Links and moves of a round are
-    written tables. Links with a null end are ignored.
+    written tables. Links with a null end are ignored. Joins read written tables on
+    both sides, so that Spark can split the task of a component that holds most ids.
     """
     def forward(df):
         return df.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -42,5 +43,5 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
         roots = roots.join(moved, roots["root"] == moved["from_id"], "left").select("id", F.coalesce("to_id", "root").alias("root"))
     roots = scratch.keep(roots)
     scratch.drop(*moves)
-    smallest = roots.groupBy("root").agg(F.min("id").alias("component"))
+    smallest = scratch.keep(roots.groupBy("root").agg(F.min("id").alias("component")))
     return roots.join(smallest, "root").select("id", "component")

@@ -250,10 +250,11 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     candidates = keys.select(F.col("doc_id").alias("a"), F.when(F.col("near") != F.col("doc_id"), F.col("near")).otherwise(nearest).alias("b"))
     groups = components(candidates, scratch)
 
-    # One document of each set, in groups that hold different sets.
-    members = (groups.join(firsts, groups["id"] == firsts["first_id"]).groupBy("component")
-               .agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("ngrams")).where("docs > 1")
-               .select("component", F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("ngrams") / BLOCK_NGRAMS)).alias("blocks")))
+    # One document of each set, in groups that hold different sets. The sizes are written, so that
+    # Spark can split the join of a group that holds most documents.
+    members = scratch.keep(groups.join(firsts, groups["id"] == firsts["first_id"]).groupBy("component")
+                           .agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("ngrams")).where("docs > 1")
+                           .select("component", F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("ngrams") / BLOCK_NGRAMS)).alias("blocks")))
     members = groups.join(members, "component").join(firsts.select(F.col("first_id").alias("id")), "id")
     rows = scratch.keep(texts.join(members, texts["doc_id"] == members["id"])
                         .select("doc_id", "text", "component", "blocks", F.expr("pmod(xxhash64(doc_id), blocks)").alias("block")))
