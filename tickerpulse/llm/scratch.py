@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerpulse.session import new_folder, ready_workers
+from tickerpulse.session import new_folder, ready_workers, write_parquet
 
 
 class Scratch:
@@ -22,7 +22,7 @@ class Scratch:
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` once and return the stored rows."""
         folder = new_folder(self.spark, self.name)
-        df.write.parquet(folder)
+        write_parquet(df, folder)
         stored = self.spark.read.schema(df.schema).parquet(folder)
         self.folders[id(stored)] = folder
         stored._scratch = self  # the id stays taken as long as the table is in use
