@@ -6,7 +6,7 @@ from statistics import fmean, stdev
 import pytest
 from pyspark.sql import functions as F
 
-from tickerpulse.operators import rolling
+from tickerpulse.operators import as_arrived, rolling
 from tickerpulse.schemas import CLEANED_MENTIONS
 
 T0 = 1_709_251_200  # 2024-03-01 00:00 UTC
@@ -136,3 +136,10 @@ def test_all_frames_share_one_exchange_and_no_python(spark):
                         if "Exchange hashpartitioning(symbol" in line]
     assert len(window_exchanges) == 1, plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("reach, chunk_rows, most", [(rolling.MAX_FRAME - 1, rolling.CHUNK_ROWS, 60_000), (as_arrived.REACH, as_arrived.CHUNK_ROWS, 210_000)])
+def test_no_task_holds_a_busy_ticker_whole(spark, reach, chunk_rows, most):
+    rows = spark.range(400_000).select(F.lit("HOT").alias("symbol"), F.floor(F.col("id") / 1000).alias("date"), F.md5(F.col("id").cast("string")).alias("id"))
+    parts = rolling.split_for_row_frames(rows, ["symbol"], "date", reach, chunk_rows).groupBy("_chunk").agg(F.count("*").alias("n"), F.count_if("_home").alias("own")).collect()
+    assert max(r["n"] for r in parts) <= most and sum(r["own"] for r in parts) == 400_000

@@ -42,7 +42,7 @@ from tickerpulse.schemas import METRICS_COLUMNS
 # Widest frame, in rows.
 MAX_FRAME = 336
 # Target rows per window partition of one ticker.
-CHUNK_ROWS = 2_000_000
+CHUNK_ROWS = 50_000
 # Leading id characters used to split one (ticker, hour) into ordered buckets.
 ID_PREFIX_CHARS = 2
 
