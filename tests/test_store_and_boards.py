@@ -28,6 +28,15 @@ def test_append_if_absent_first_write_wins_and_replays_add_nothing(spark):
     assert rows == {"a": 2, "b": 3, "c": 4}
 
 
+def test_the_first_batch_of_a_table_is_written_once(spark, monkeypatch):
+    store = _store(spark)
+    batch = spark.createDataFrame([("a", 1), ("b", 2)], "id string, v int")
+    monkeypatch.setattr(TableStore, "staged", None)
+    assert store.append_if_absent("t", batch, ["id"], None, batch.schema) == 2
+    assert store.append_if_absent("none", batch.where(F.lit(False)), ["id"], None, batch.schema) == 0
+    assert store.read("t", batch.schema).count() == 2 and store.exists("none")
+
+
 def test_bulk_append_binds_by_name_and_skips_empty(spark):
     store = _store(spark)
     df = spark.createDataFrame([("x", 1)], "k string, v int")
