@@ -143,3 +143,16 @@ def test_no_task_holds_a_busy_ticker_whole(spark, reach, chunk_rows, most):
     rows = spark.range(400_000).select(F.lit("HOT").alias("symbol"), F.floor(F.col("id") / 1000).alias("date"), F.md5(F.col("id").cast("string")).alias("id"))
     parts = rolling.split_for_row_frames(rows, ["symbol"], "date", reach, chunk_rows).groupBy("_chunk").agg(F.count("*").alias("n"), F.count_if("_home").alias("own")).collect()
     assert max(r["n"] for r in parts) <= most and sum(r["own"] for r in parts) == 400_000
+
+
+def test_a_task_of_the_windows_holds_few_rows_and_rows_are_shuffled_once(spark):
+    rows = spark.range(400_000).select((F.col("id") % 300).cast("string").alias("symbol"), F.floor(F.col("id") / 1000).alias("date"), F.md5(F.col("id").cast("string")).alias("id"))
+    rows = rows.withColumn("symbol", F.when(F.col("symbol") < "2", "HOT").otherwise(F.col("symbol")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        split = rolling.split_for_row_frames(rows, ["symbol"], "date", 10, chunk_rows=10_000)
+        assert "SortMergeJoin" not in split._jdf.queryExecution().executedPlan().toString()
+        held = split.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_if("_home").alias("own")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(held) > 20 and max(r["n"] for r in held) <= 60_000 and sum(r["own"] for r in held) == 400_000
