@@ -4,11 +4,12 @@ import datetime as dt
 import random
 from statistics import fmean, stdev
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tickerpulse.operators import rolling
+from tickerpulse.operators import as_arrived, rolling
 from tickerpulse.operators.as_arrived import metrics_as_arrived
 from tickerpulse.plans import duckdb_sql, metrics, production
 from tickerpulse.plans.inputs import cleaned, token_lookup
@@ -104,3 +105,11 @@ def test_an_infinite_count_spoils_no_later_mean(spark):
     rows = [(f"{n:03d}", "0", T0 + 3600 * n, dt.datetime(2024, 3, 1) + dt.timedelta(hours=n), "A", float("inf") if n == 3 else 2.0, None) for n in range(60)]
     found = rolling.rolling_metrics(spark.createDataFrame(rows, CLEANED_MENTIONS), T0 + 3600 * 59, emit_seconds=10**7).where(F.col("id") != "003")
     assert {r["symbol_sma1"] for r in found.collect()} == {2.0}
+
+
+def test_a_run_sees_the_rows_that_had_arrived():
+    number = {"arrived_hour": np.array([1, 1, 3, 2, 2]), "timestamp": np.arange(5), "since": np.array([0.0, 0, 0, 1, 1])}
+    values = {"count": np.array([10.0, 20, 30, 40, 50]), "sentiment": np.full(5, np.nan)}
+    (rows, whole, counts, _), = as_arrived._run_frames(number, values, np.array([3, 4]))
+    assert rows.tolist() == [3, 4] and whole.all()
+    assert [row[~np.isnan(row)].tolist() for row in counts] == [[20, 40], [20, 40, 50]]
