@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tickerpulse.llm import decontaminate, packing
+from tickerpulse.llm import decontaminate, packing, quality
 from tickerpulse.llm.chat_format import format_chats, loss_text, parse_chat
 from tickerpulse.llm.decontaminate import closest, find_leaks, without_leaks
 from tickerpulse.llm.license_scan import PHRASES, scan_licenses
@@ -331,3 +332,12 @@ def test_empty_tables_give_empty_results(spark, tokenizer):
     for found in (find_personal_data(docs), scan_licenses(docs), find_leaks(docs, items), section_tokens(docs, tokenizer), pack_documents(docs, tokenizer),
                   assign_shards(docs, regular_tree(4)), score_quality(docs, labels), format_chats(spark.createDataFrame([], "conv_id long, turn int, role string, text string"))):
         assert found.count() == 0
+
+
+def test_statistics_of_many_texts_take_little_memory():
+    texts = pa.RecordBatch.from_pydict({"doc_id": range(4000), "text": ["some plain words, again and again\n" * 60] * 4000})
+    tracemalloc.start()
+    assert sum(len(found) for found in quality._statistics([texts])) == 4000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6

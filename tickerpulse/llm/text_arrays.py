@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; the arrays made for them take about forty times as much.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _BYTE = np.arange(256)
 #: Bytes of words that end at white space (space, tab to carriage return).
