@@ -109,7 +109,5 @@ def test_an_infinite_count_spoils_no_later_mean(spark):
 
 def test_a_run_sees_the_rows_that_had_arrived():
     number = {"arrived_hour": np.array([1, 1, 3, 2, 2]), "timestamp": np.arange(5), "since": np.array([0.0, 0, 0, 1, 1])}
-    values = {"count": np.array([10.0, 20, 30, 40, 50]), "sentiment": np.full(5, np.nan)}
-    (rows, whole, counts, _), = as_arrived._run_frames(number, values, np.array([3, 4]))
-    assert rows.tolist() == [3, 4] and whole.all()
-    assert [row[~np.isnan(row)].tolist() for row in counts] == [[20, 40], [20, 40, 50]]
+    (whole, places), = as_arrived._run_frames(number, np.array([3, 4]))
+    assert whole.all() and [row[row >= 0].tolist() for row in places] == [[1, 3], [1, 3, 4]]
