@@ -156,3 +156,9 @@ def test_a_task_of_the_windows_holds_few_rows_and_rows_are_shuffled_once(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(held) > 20 and max(r["n"] for r in held) <= 60_000 and sum(r["own"] for r in held) == 400_000
+
+
+def test_a_replay_keeps_named_columns(spark):
+    df = _rows(spark, [("a", 0, "Q", 10.0, 0.0), ("b", 1, "Q", 20.0, 0.0)]).withColumn("published", F.concat("id", F.lit("!")))
+    replayed = rolling.replay_hourly_metrics(df, more=["published"])
+    assert replayed.columns[-1] == "published" and {(r["id"], r["published"]) for r in replayed.collect()} == {("a", "a!"), ("b", "b!")}
