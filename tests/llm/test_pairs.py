@@ -8,11 +8,12 @@ import pytest
 
 from tickerpulse.llm.components import components
 from tickerpulse.llm.embedding_pairs import embedding_links, tree_join
-from tickerpulse.llm.ngram_join import COUNTED, fragment_keys, ngram_components, ngram_sets, overlap_links, spanning_links
+from tickerpulse.llm.ngram_join import COUNTED, KEY_PARTS, _candidate_keys, fragment_keys, ngram_components, ngram_sets, overlap_links, spanning_links
 from tickerpulse.llm.scratch import Scratch
 from tickerpulse.llm import text_arrays as ta
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def groups(pairs, ids):
@@ -82,6 +83,14 @@ def test_similar_sets_share_a_fragment():
         assert all(of[a] & of[b] for a, b in np.argwhere(linked))
 
 
+def test_each_part_holds_its_share_of_the_fragment_keys():
+    rows = near_copies(5, texts=60)
+    batch = pa.RecordBatch.from_arrays([pa.array([n for n, _ in rows]), pa.array([text for _, text in rows])], names=["doc_id", "text"])
+    parts = [next(_candidate_keys(3, 80, np.zeros(0, int), part)(iter([batch]))) for part in range(KEY_PARTS)]
+    keys = [set(part.filter(pc.equal(part["doc_id"], part["near"]))["key"].to_pylist()) for part in parts]
+    assert not set.intersection(*keys) and max(map(len, keys)) < 1.2 * sum(map(len, keys)) / KEY_PARTS
+
+
 def test_ngram_components_equal_brute_force(spark):
     rows = near_copies(1) + [(1001, None), (1002, ""), (1003, " \n"), (1004, "One"), (1005, "one"), (1006, "one two"), (1007, "é" * 9000), (1007, "é" * 9000), (None, "one")]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, component_id string, near long").repartition(3)

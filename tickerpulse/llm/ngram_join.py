@@ -13,6 +13,7 @@ Only spanning links leave a task, never all pairs of a group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ BLOCK_DOCS, BLOCK_NGRAMS = 400, 2_000_000
 FRAGMENT = 4096
 #: N-grams are counted by this many hash values; those in so large a share of documents are left out of fragments.
 COUNTED, COMMON = 1 << 20, 0.003
+#: Fragment keys take more room than the texts, so they are compared in so many parts, one after the other.
+KEY_PARTS = 2
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,8 +150,8 @@ def _frequent(size: int):
     return run
 
 
-def _candidate_keys(size: int, percent: int, frequent: np.ndarray):
-    """Fragment keys of each document. Of documents in one batch that share a key, the first keeps it;
+def _candidate_keys(size: int, percent: int, frequent: np.ndarray, part: int):
+    """Fragment keys of each document that belong to one of ``KEY_PARTS`` parts. Of documents in one batch that share a key, the first keeps it;
     the others name that document as ``near`` once, so that a common fragment stays a small group."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.zeros(COUNTED, bool)
@@ -157,8 +160,9 @@ def _candidate_keys(size: int, percent: int, frequent: np.ndarray):
             keys, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for begin, end, data, offsets in ta.chunks(batch.column("text")):
                 key, doc = fragment_keys(*ngram_sets(data, offsets, size), percent, common)
-                keys.append(key)
-                docs.append(doc + begin)
+                here = key % np.uint64(KEY_PARTS) == part
+                keys.append(key[here])
+                docs.append(doc[here] + begin)
             key, doc = np.concatenate(keys), np.concatenate(docs)
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[doc]
             order = np.lexsort((ids, key))
@@ -245,10 +249,14 @@ def ngram_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     # At most COUNTED values.
     frequent = (texts.mapInArrow(_frequent(size), "value long, docs long").groupBy("value").agg(F.sum("docs").alias("docs"))
                 .where(F.col("docs") >= max(2, COMMON * sets.count())).select("value").toArrow().column("value").to_numpy())
-    keys = texts.where("doc_id IS NOT NULL").mapInArrow(_candidate_keys(size, percent, frequent), "key long, doc_id long, near long")
     nearest = F.min("doc_id").over(Window.partitionBy("key"))
-    candidates = keys.select(F.col("doc_id").alias("a"), F.when(F.col("near") != F.col("doc_id"), F.col("near")).otherwise(nearest).alias("b"))
-    groups = components(candidates, scratch)
+    candidates = []
+    for part in range(KEY_PARTS):
+        keys = texts.where("doc_id IS NOT NULL").mapInArrow(_candidate_keys(size, percent, frequent, part), "key long, doc_id long, near long")
+        pairs = keys.select(F.col("doc_id").alias("a"), F.when(F.col("near") != F.col("doc_id"), F.col("near")).otherwise(nearest).alias("b"))
+        candidates.append(scratch.keep(pairs.where("a != b").distinct()))
+    groups = components(reduce(DataFrame.union, candidates), scratch)
+    scratch.drop(*candidates)
 
     # One document of each set, in groups that hold different sets. The sizes are written, so that
     # Spark can split the join of a group that holds most documents.
