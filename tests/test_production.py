@@ -14,7 +14,7 @@ from tickerpulse.operators.as_arrived import metrics_as_arrived
 from tickerpulse.plans import duckdb_sql, metrics, production
 from tickerpulse.plans.inputs import cleaned, token_lookup
 from tickerpulse.schemas import CLEANED_MENTIONS, METRICS
-from tickerpulse.session import new_folder
+from tickerpulse.session import materialize, new_folder
 from tickerpulse.sources.store import TableStore
 from tickerpulse.sources.tables import read_listing_pages, read_raw_mentions
 from tickerpulse.streaming import jobs
@@ -101,6 +101,22 @@ def test_rows_are_scored_over_what_had_arrived(spark, chunk_rows, reach):
             assert got["sentiment_sma1"] == pytest.approx(fmean([u[6] for u in seen[-24:] if u[6] is not None] or [0]))
 
 
+@pytest.mark.parametrize("late", [False, True])
+def test_scored_rows_are_written_once(spark, late):
+    # Made-up mentions, a row for each hour; with ``late`` all arrive too late to be scored.
+    rows = [(f"{n:03d}", "0", T0 + 3600 * n, dt.datetime(2024, 3, 1) + dt.timedelta(hours=n), "A", 2.0, None, T0 + 3600 * 500) for n in range(60)]
+    history = spark.createDataFrame(rows, production.ARRIVALS)
+    runs = spark.createDataFrame([(T0 + 3600 * 500, T0 + 3600 * (400 if late else 59))], production.HOURS)
+    written = []
+
+    def keep(scored):
+        written.append(materialize(scored))
+        return written[-1]
+
+    found = metrics_as_arrived(history, runs, store=keep)
+    assert written == [found] and found.count() == (0 if late else 24)
+
+
 def test_an_infinite_count_spoils_no_later_mean(spark):
     rows = [(f"{n:03d}", "0", T0 + 3600 * n, dt.datetime(2024, 3, 1) + dt.timedelta(hours=n), "A", float("inf") if n == 3 else 2.0, None) for n in range(60)]
     found = rolling.rolling_metrics(spark.createDataFrame(rows, CLEANED_MENTIONS), T0 + 3600 * 59, emit_seconds=10**7).where(F.col("id") != "003")
