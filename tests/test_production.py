@@ -68,6 +68,14 @@ def test_gap_backfill_keeps_published_rows_and_resumes_after_a_stop(spark, data_
         assert_same_rows(store.read(metrics.METRICS_TABLE, METRICS), data_dir, duckdb_sql.METRICS_GAP_BACKFILL_SQL)
 
 
+def test_a_backfill_of_a_new_table_reads_no_stored_ids(spark, data_root, monkeypatch):
+    data_dir = f"{data_root}/sf0.001"
+    store = TableStore(spark, new_folder(spark, "test-backfill"))
+    _stop_at(monkeypatch, "append_if_absent", 1)
+    metrics.backfill_table(store, cleaned(spark, data_dir, materialize=True), runs_per_write=12)
+    assert_same_rows(store.read(metrics.METRICS_TABLE, METRICS), data_dir, duckdb_sql.BACKFILL_METRICS_SQL)
+
+
 def test_a_backfill_copies_no_rows(spark, data_root):
     rows = cleaned(spark, f"{data_root}/sf0.001")
     plan = rolling.backfill_metrics(rows, T0, T0 + 20 * 86400)._jdf.queryExecution().executedPlan().toString()
