@@ -146,3 +146,9 @@ def test_failed_write_leaves_progress_unchanged_and_is_redone(spark, folder, mon
     assert mentions.ingest_run(store, raw, lookup) == 0
     for table in (mentions.CLEANED_TABLE, mentions.PROGRESS_TABLE):
         assert _rows(store.read(table, CLEANED_MENTIONS), "id", "count") == FIRST_COUNTS
+
+
+def test_rows_are_sorted_only_once_dealt_by_id(spark, data_root):
+    plan = first_arrival(read_raw_mentions(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    dealt, before = plan.rsplit("Exchange hashpartitioning(id", 1)
+    assert "Sort" in dealt and "Sort" not in before and "Exchange" not in dealt

@@ -34,11 +34,11 @@ def normalize_raw(raw: DataFrame) -> DataFrame:
 def first_arrival(raw: DataFrame) -> DataFrame:
     """One row per id: its first arrival. Expects NaN already mapped to null.
 
-    ``row_number() == 1`` is planned as a group limit, so each map task keeps
-    only its own first row per id before the shuffle by id.
+    Rows are dealt by id before they are ranked. Spark would otherwise sort each part of
+    the input too, to drop the few repeats in it, and hold all its rows in memory for that.
     """
     w = Window.partitionBy("id").orderBy(*arrival_order())
-    return (raw.withColumn("_arrival_rank", F.row_number().over(w))
+    return (raw.repartition("id").withColumn("_arrival_rank", F.row_number().over(w))
             .where(F.col("_arrival_rank") == 1)
             .drop("_arrival_rank"))
 
