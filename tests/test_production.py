@@ -125,6 +125,28 @@ def test_scored_rows_are_written_once(spark, late):
     assert written == [found] and found.count() == (0 if late else 24)
 
 
+def test_arrived_rows_are_written_once_to_each_table(spark, data_root, monkeypatch):
+    staged, write = [], TableStore._write_staged
+
+    def noting(self, df):
+        staged.append(df.columns)
+        return write(self, df)
+
+    monkeypatch.setattr(TableStore, "_write_staged", noting)
+    data_dir, store = f"{data_root}/sf0.001", TableStore(spark, new_folder(spark, "test arrivals"))
+    production.add_arrivals(store, read_raw_mentions(spark, data_dir), token_lookup(spark, data_dir))
+    assert staged and not any("id" in columns for columns in staged)
+    cleaned_ids, done_ids = ({r["id"] for r in store.read(t, CLEANED_MENTIONS).select("id").collect()} for t in (production.CLEANED_TABLE, production.PROGRESS_TABLE))
+    assert cleaned_ids and cleaned_ids == done_ids
+
+
+def test_many_parts_of_tickers_share_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rolling, "DIRECT_TASKS", 100)
+    rows = spark.range(1000).selectExpr("lpad(id, 4, '0') AS id", "'A' AS symbol", "timestamp_ntz'2024-03-01' + make_dt_interval(0, id) AS date")
+    tasks = [rolling.split_for_row_frames(rows, ["symbol"], "date", 1, 4, most).rdd.getNumPartitions() for most in (None, 50, 5)]
+    assert tasks == [250, 100, 200]
+
+
 def test_an_infinite_count_spoils_no_later_mean(spark):
     rows = [(f"{n:03d}", "0", T0 + 3600 * n, dt.datetime(2024, 3, 1) + dt.timedelta(hours=n), "A", float("inf") if n == 3 else 2.0, None) for n in range(60)]
     found = rolling.rolling_metrics(spark.createDataFrame(rows, CLEANED_MENTIONS), T0 + 3600 * 59, emit_seconds=10**7).where(F.col("id") != "003")
